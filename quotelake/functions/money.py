@@ -18,7 +18,10 @@ from pyspark.sql import functions as F
 # which keeps every exact intermediate inside decimal(38,0) and the quotient inside a long.
 EXACT_CENT_LIMIT = 1e17
 
-_INF = F.lit(float("inf"))
+
+
+def _inf() -> Column:
+    return F.lit(float("inf"))
 
 
 def round_cents(price: Column) -> Column:
@@ -33,7 +36,7 @@ def round_cents(price: Column) -> Column:
 
 def is_finite(x: Column) -> Column:
     """True for a non-null value that is neither NaN nor infinite."""
-    return x.isNotNull() & ~F.isnan(x) & (F.abs(x) != _INF)
+    return x.isNotNull() & ~F.isnan(x) & (F.abs(x) != _inf())
 
 
 def cent_mean_parts(price: Column, name: str) -> list[Column]:
@@ -51,11 +54,23 @@ def cent_mean_parts(price: Column, name: str) -> list[Column]:
         F.count(F.when(finite & ~small, F.lit(1))).alias(f"{name}__big"),
         F.sum(F.when(finite, price)).alias(f"{name}__f"),
         F.max(F.isnan(price)).alias(f"{name}__nan"),
-        F.max(price == _INF).alias(f"{name}__pinf"),
-        F.max(price == -_INF).alias(f"{name}__ninf"),
+        F.max(price == _inf()).alias(f"{name}__pinf"),
+        F.max(price == -_inf()).alias(f"{name}__ninf"),
     ]
 
 
+_PART_MERGE = {"s": F.sum, "n": F.sum, "big": F.sum, "f": F.sum, "nan": F.max, "pinf": F.max, "ninf": F.max}
+
+
+def merge_cent_parts(name: str) -> list[Column]:
+    """Aggregates that combine already aggregated :func:`cent_mean_parts` columns.
+
+    Lets a wider bucket (such as a trailing day) be built from hourly partials instead of
+    from the ticks again.
+    """
+    return [merge(F.col(f"{name}__{p}")).alias(f"{name}__{p}") for p, merge in _PART_MERGE.items()]
+
+
 def cent_mean(name: str) -> Column:
     """Exact mean of the cent values aggregated by :func:`cent_mean_parts`, in dollars.
 
@@ -124,7 +139,7 @@ def usd_label(x: Column) -> Column:
     return (
         F.when(x.isNull(), F.lit(None).cast("string"))
         .when(F.isnan(x), F.lit("$nan"))
-        .when(x == _INF, F.lit("$inf"))
-        .when(x == -_INF, F.lit("$-inf"))
+        .when(x == _inf(), F.lit("$inf"))
+        .when(x == -_inf(), F.lit("$-inf"))
         .otherwise(text)
     )

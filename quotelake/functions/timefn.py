@@ -17,7 +17,10 @@ from pyspark.sql import functions as F
 MIN_EPOCH_SECONDS = -62135596800
 MAX_EPOCH_SECONDS = 253402300799
 
-_EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def _epoch_ntz() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def usable_epoch(seconds: Column) -> Column:
@@ -27,7 +30,7 @@ def usable_epoch(seconds: Column) -> Column:
 
 def epoch_to_ntz(seconds: Column) -> Column:
     """Epoch seconds as UTC wall-clock time without zone; null outside years 1 to 9999."""
-    return F.when(usable_epoch(seconds), F.timestamp_add("SECOND", seconds, _EPOCH_NTZ))
+    return F.when(usable_epoch(seconds), F.timestamp_add("SECOND", seconds, _epoch_ntz()))
 
 
 def floor_epoch(seconds: Column, width: int) -> Column:
@@ -48,7 +51,7 @@ def epoch_date(seconds: Column) -> Column:
 
 def ntz_to_epoch(ts: Column) -> Column:
     """Seconds since 1970 of a zone-less timestamp read as UTC."""
-    return F.timestamp_diff("SECOND", _EPOCH_NTZ, ts)
+    return F.timestamp_diff("SECOND", _epoch_ntz(), ts)
 
 
 def instant_hour(ts: Column) -> Column:

@@ -19,14 +19,16 @@ def decode_messages(messages: DataFrame, value: str = "value") -> DataFrame:
     return with_decoded(messages, value, "d")
 
 
-def flatten(messages: DataFrame) -> DataFrame:
+def flatten(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One Bronze row per message: ingestion time and the three USD prices.
 
     Volumes, unknown assets and error members are dropped; a message that cannot be
     decoded still gives a row (of nulls), so every message is counted downstream.
+    ``keep`` names message columns (such as ``key``) carried along in front.
     """
     d = F.col("d")
     return decode_messages(messages).select(
+        *keep,
         d["ingested_at"].alias("extraction_timestamp"),
         *[d[f"{a}_usd"].alias(f"{a}_price") for a in ASSETS],
     )

@@ -65,3 +65,9 @@ RESPONSE_SCHEMA = T.StructType(
         T.StructField("body", T.StringType()),
     ]
 )
+
+GOLD_SCHEMA = T.StructType(
+    [T.StructField("trend_hour", T.TimestampNTZType())]
+    + [T.StructField(f"avg_{a}_price", T.DoubleType()) for a in ASSETS]
+    + [T.StructField("total_heartbeat_ticks_received", T.LongType())]
+)
