@@ -12,11 +12,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.functions.timefn import epoch_hour, ntz_to_epoch
+from quotelake.functions.timefn import epoch_date, epoch_hour, ntz_to_epoch
 from quotelake.operators.joins import broadcast_if_small
 from quotelake.operators.layers import gold, silver
 from quotelake.sources import lake
-from quotelake.spec import ASSETS, GOLD_COLUMNS, GOLD_SCHEMA
+from quotelake.spec import ASSETS, GOLD_COLUMNS
+from quotelake.streaming.upsert import upsert_partitions
 
 
 def publish_silver_view(spark: SparkSession, bronze_path: str, name: str = "silver") -> DataFrame:
@@ -31,18 +32,31 @@ def publish_silver_view(spark: SparkSession, bronze_path: str, name: str = "silv
     return view
 
 
+def _by_day(gold_df: DataFrame) -> DataFrame:
+    return gold_df.withColumn("trend_date", epoch_date(ntz_to_epoch(F.col("trend_hour"))))
+
+
+def save_gold(spark: SparkSession, gold_df: DataFrame, gold_root: str) -> str:
+    """Store ``gold_df`` as the next version of the Gold table, one folder per UTC day.
+
+    Each day's rows go to one file (Gold holds at most 24 rows a day). Readers switch to
+    the new version atomically; returns its folder.
+    """
+    return lake.publish(spark, _by_day(gold_df).repartition("trend_date"), gold_root, partition_by=["trend_date"])
+
+
 def refresh(spark: SparkSession, bronze_path: str, gold_root: str, view: str = "silver") -> str:
     """Rebuild Silver and Gold from the whole lake; Gold is replaced as a new version.
 
-    Returns the folder of the new Gold version. Readers switch to it atomically.
+    Returns the folder of the new Gold version.
     """
     silver_df = publish_silver_view(spark, bronze_path, view)
-    return lake.publish(spark, gold(silver_df), gold_root, files=1)
+    return save_gold(spark, gold(silver_df), gold_root)
 
 
 def read_gold(spark: SparkSession, gold_root: str) -> DataFrame:
     """The current Gold table."""
-    return lake.read_table(spark, gold_root, GOLD_SCHEMA)
+    return lake.read_table(spark, gold_root).select(*GOLD_COLUMNS)
 
 
 @dataclass
@@ -60,20 +74,19 @@ def late_merge(
 
     ``all_bronze`` is the lake including the new load. Touched hours are the hours of the
     new load's Silver rows; only the lake's Silver rows of those hours are aggregated
-    again, and they replace (or add) exactly those Gold rows. Running the same merge
-    again recomputes the same rows from the same lake, so it is safe to repeat.
+    again, and they replace (or add) exactly those Gold rows. In storage, only the day
+    partitions holding touched hours are rewritten, in place in the current version.
+    Running the same merge again recomputes the same rows, so it is safe to repeat.
     """
-    stored = read_gold(spark, gold_root)
     hour = epoch_hour(ntz_to_epoch(F.col("extracted_at")))
     touched = silver(new_bronze).select(hour.alias("trend_hour")).distinct()
     touched_b = broadcast_if_small(touched)
     affected = silver(all_bronze).withColumn("__hour", hour).join(
         touched_b.withColumnRenamed("trend_hour", "__hour"), "__hour", "left_semi"
     ).drop("__hour")
-    recomputed = gold(affected)
-    kept = stored.join(touched_b, "trend_hour", "left_anti")
-    merged = kept.select(*GOLD_COLUMNS).unionByName(recomputed.select(*GOLD_COLUMNS))
-    path = lake.publish(spark, merged, gold_root, files=1)
+    recomputed = _by_day(gold(affected)).select(*GOLD_COLUMNS, "trend_date")
+    path = lake.current_path(spark, gold_root)
+    upsert_partitions(recomputed, path, ["trend_hour"], "trend_date")
     return MergeResult(path, touched)
 
 

@@ -28,39 +28,11 @@ from quotelake.functions.timefn import epoch_date, epoch_hour, ntz_to_epoch, usa
 from quotelake.operators.envelopes import flatten
 from quotelake.operators.layers import silver
 from quotelake.operators.producers import producer_ticks
-from quotelake.sources import lake
+from quotelake.streaming.upsert import upsert_partitions
 from quotelake.spec import ASSETS
 from quotelake.streaming.ingest import INGEST_TRIGGER, append_parquet
 
 
-def upsert_partitions(changes: DataFrame, path: str, keys: list[str], day_col: str) -> None:
-    """Replace the rows of ``changes`` (matched on ``keys``, nulls equal) in the table.
-
-    Only the ``day_col`` partitions present in ``changes`` are read and rewritten; the
-    merged rows are checkpointed first so that the rewrite never reads the files it is
-    replacing.
-    """
-    spark = changes.sparkSession
-    merged = changes
-    if lake.exists(spark, path):
-        days = changes.select(day_col).distinct()
-        current = spark.read.parquet(path).join(F.broadcast(days), day_col, "left_semi")
-        changed = changes.select(*[F.col(k).alias(f"__{k}") for k in keys])
-        same = [current[k].eqNullSafe(changed[f"__{k}"]) for k in keys]
-        cond = same[0]
-        for c in same[1:]:
-            cond = cond & c
-        kept = current.join(changed, cond, "left_anti")
-        merged = kept.unionByName(changes)
-    merged = merged.checkpoint(eager=True)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(day_col)
-        .parquet(path)
-    )
-
-
 def read_upserted(spark, path: str, day_col: str = "trend_date") -> DataFrame:
     """An upserted table without its day partition column."""
     return spark.read.parquet(path).drop(day_col)
