@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quotelake import session
-from quotelake.operators import envelopes, layers, producers, quality, responses, serving, stats
+from quotelake.operators import envelopes, forecast, layers, producers, quality, responses, serving, stats
 from quotelake.plans import pipelines, warehouse
 from quotelake.sources import lake
 from quotelake.sources.tables import load
@@ -190,6 +190,11 @@ def approx_daily_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return stats.daily_quantiles(_silver(spark, folder))
 
 
+def price_forecast_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Per asset: held-out error of a lagged linear model and its next-hour forecast."""
+    return forecast.forecast(_gold(spark, folder))
+
+
 # -- The topic --------------------------------------------------------------------------
 
 
@@ -201,6 +206,10 @@ def approx_hourly_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return stats.lag_quantiles(_messages(spark, folder))
 
 
+def producer_clock_skew(spark: SparkSession, folder: str) -> DataFrame:
+    return stats.clock_skew(_messages(spark, folder))
+
+
 def approx_hourly_distinct_producers(spark: SparkSession, folder: str) -> DataFrame:
     return stats.distinct_producers(_messages(spark, folder))
 

@@ -118,3 +118,34 @@ def test_rolling_windows_cover_twenty_four_hours(spark):
         h = pd.Timestamp(r["trend_hour"])
         want = sum(v for k, v in hourly.items() if h - pd.Timedelta(hours=23) <= pd.Timestamp(k) <= h)
         assert r["ticks_24h"] == want
+
+
+def test_forecast_model_holds_out_the_latest_hours(spark):
+    tables = data_dir("sf0.01")
+    gold = reports.gold_hourly_trends(spark, tables).toPandas()
+    last = gold["trend_hour"].max()
+    for r in reports.price_forecast_model(spark, tables).collect():
+        assert r["train_hours"] > r["test_hours"] > 0
+        # A linear model on lags must not do much worse than repeating the last hour.
+        assert r["rmse"] <= 1.5 * r["naive_rmse"]
+        assert pd.Timestamp(r["forecast_hour"]) == last + pd.Timedelta(hours=1)
+        series = gold[f"avg_{r['asset']}_price"]
+        assert series.min() * 0.5 <= r["forecast"] <= series.max() * 1.5
+
+
+def test_clock_skew_quantiles_within_rank_bound(spark):
+    tables = data_dir("sf0.01")
+    fm = load(spark, tables, "feed_messages").toPandas()
+    want = {}
+    for _, row in fm.iterrows():
+        if row["key"] is None or row["value"] is None:
+            continue
+        ia = decode_text(bytes(row["value"]))["ingested_at"]
+        if ia is None:
+            continue
+        day = row["timestamp"].date()
+        want.setdefault((bytes(row["key"]).decode(), day), []).append(int(row["timestamp"].timestamp()) - ia)
+    for r in reports.producer_clock_skew(spark, tables).collect():
+        vals = want[(r["producer"], r["arrival_day"])]
+        assert r["messages"] == len(vals)
+        assert _rank_ok(vals, r["p50_skew_seconds"], 0.5) and _rank_ok(vals, r["p99_skew_seconds"], 0.99)
