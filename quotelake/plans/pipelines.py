@@ -24,18 +24,24 @@ def responses_to_gold(responses: DataFrame) -> DataFrame:
     return messages_to_gold(wrap(responses).select("value"))
 
 
-def distinct_messages(messages: DataFrame) -> DataFrame:
-    """One message per distinct (key, value) pair; null keys equal null keys.
-
-    Messages with a null value therefore count once per key. ``dropDuplicates`` removes
-    repeats map-side before shuffling on the pair.
+def distinct_ticks(messages: DataFrame) -> DataFrame:
+    """Bronze rows of the topic with each distinct (key, value) message counted once.
+
+    Null keys equal null keys, so messages with a null value count once per key. The
+    messages are decoded first (narrow) and repeats are then removed on the key and the
+    SHA-256 of the value: the shuffle carries a 32-byte digest and four numbers instead
+    of message bodies of up to tens of kilobytes, and ``dropDuplicates`` still removes
+    repeats map-side before it.
     """
-    return messages.dropDuplicates(["key", "value"])
+    keyed = messages.select("key", "value", F.sha2(F.col("value"), 256).alias("value_sha"))
+    return flatten(keyed, keep=("key", "value_sha")).dropDuplicates(["key", "value_sha"]).drop(
+        "key", "value_sha"
+    )
 
 
 def deduplicated_gold(messages: DataFrame) -> DataFrame:
     """Gold from the topic with producer resends counted once."""
-    return messages_to_gold(distinct_messages(messages.select("key", "value")))
+    return gold(silver(distinct_ticks(messages)))
 
 
 def published_ticks(envelopes: DataFrame) -> DataFrame:

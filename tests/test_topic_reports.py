@@ -129,3 +129,13 @@ def test_end_to_end_gold_counts(spark):
     assert (dedup["total_heartbeat_ticks_received"] <= full.loc[dedup.index, "total_heartbeat_ticks_received"]).all()
     per_producer = reports.producer_hourly_trends(spark, tables).toPandas().groupby("trend_hour")["ticks"].sum()
     assert (per_producer.sort_index() == full["total_heartbeat_ticks_received"].sort_index()).all()
+
+
+def test_deduplicated_gold_equals_gold_of_distinct_bodies(spark):
+    from quotelake.plans import pipelines
+
+    tables = data_dir("odd")
+    fm = load(spark, tables, "feed_messages")
+    want = pipelines.messages_to_gold(fm.dropDuplicates(["key", "value"])).collect()
+    ok, msg = same_rows(reports.deduplicated_gold_trends(spark, tables).collect(), want)
+    assert ok, msg
