@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions.money import is_finite
+from quotelake.functions.timefn import ntz_to_epoch
 from quotelake.operators.serving import price_series
 from quotelake.spec import ASSETS
 
@@ -36,7 +37,9 @@ def lagged(series: DataFrame) -> DataFrame:
     Rows are the hours whose mean and all lags are finite. The next hour after each
     series' end is included with a null label, for forecasting.
     """
-    base = series.where(is_finite(F.col("avg_price"))).select("asset", "trend_hour", F.col("avg_price").alias("label"))
+    base = series.where(is_finite(F.col("avg_price"))).select(
+        "asset", "trend_hour", F.col("avg_price").alias("label")
+    )
     frame = base
     for k in LAGS:
         shifted = base.select(
@@ -66,20 +69,21 @@ def forecast(gold: DataFrame, holdout: float = 0.2) -> DataFrame:
         for asset in ASSETS:
             data = frame.where(F.col("asset") == asset)
             known = data.where(F.col("label").isNotNull())
+            seconds = ntz_to_epoch(F.col("trend_hour"))
             bounds = known.agg(
-                F.percentile_approx(F.unix_seconds(F.col("trend_hour").cast("timestamp")), 1 - holdout).alias("cut"),
-                F.count(F.lit(1)).alias("n"),
+                F.percentile_approx(seconds, 1 - holdout).alias("cut"), F.count(F.lit(1)).alias("n")
             ).first()
             if not bounds or not bounds["n"] or bounds["n"] < 10:
                 continue
-            cut = F.unix_seconds(F.col("trend_hour").cast("timestamp")) > F.lit(bounds["cut"])
+            cut = seconds > F.lit(bounds["cut"])
             train, test = known.where(~cut), known.where(cut)
             model = LinearRegression(featuresCol="features", labelCol="label").fit(train)
             scored = model.transform(test)
             ev = RegressionEvaluator(labelCol="label", metricName="rmse")
             rmse = ev.evaluate(scored, {ev.predictionCol: "prediction"})
             naive = ev.evaluate(test.withColumn("naive", F.col("lag1")), {ev.predictionCol: "naive"})
-            nxt = model.transform(data.where(F.col("label").isNull())).orderBy(F.col("trend_hour").desc()).first()
+            ahead = model.transform(data.where(F.col("label").isNull()))
+            nxt = ahead.orderBy(F.col("trend_hour").desc()).first()
             rows.append(
                 (asset, train.count(), test.count(), float(rmse), float(naive),
                  nxt["trend_hour"] if nxt else None, float(nxt["prediction"]) if nxt else None)

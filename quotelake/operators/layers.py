@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,11 @@ from quotelake.functions.timefn import (
 from quotelake.spec import ASSETS
 
 
+def utc_seconds(wall_clock: str) -> int:
+    """Epoch seconds of a UTC wall-clock time such as ``2024-03-01 00:00:00``."""
+    return int(datetime.fromisoformat(wall_clock).replace(tzinfo=timezone.utc).timestamp())
+
+
 def silver(bronze: DataFrame) -> DataFrame:
     """Clean Bronze into Silver.
 
@@ -31,6 +38,18 @@ def silver(bronze: DataFrame) -> DataFrame:
     )
 
 
+def bronze_between(bronze: DataFrame, start: str, end: str) -> DataFrame:
+    """Bronze rows whose time lies in [start, end) (UTC wall clock).
+
+    The range is stated on the raw epoch column, so Parquet row groups and files outside
+    it are skipped at the scan; the Silver of the result equals the Silver rows of the
+    period.
+    """
+    lo, hi = utc_seconds(start), utc_seconds(end)
+    ts = F.col("extraction_timestamp")
+    return bronze.where((ts >= F.lit(lo)) & (ts < F.lit(hi)))
+
+
 def silver_decimal(bronze: DataFrame) -> DataFrame:
     """Silver with prices as ``decimal(18,2)``; NaN and infinities become null."""
     s = silver(bronze)

@@ -31,7 +31,9 @@ def wrap(responses: DataFrame, at: str = "polled_at") -> DataFrame:
     """
     seconds = F.unix_seconds(F.col(at))
     body = F.regexp_replace(F.col("body"), _OUTER_WS, "")
-    text = F.concat(F.lit('{"ingested_at": '), seconds.cast("string"), F.lit(', "metrics": '), body, F.lit("}"))
+    text = F.concat(
+        F.lit('{"ingested_at": '), seconds.cast("string"), F.lit(', "metrics": '), body, F.lit("}")
+    )
     return json_responses(responses).select(
         "response_id",
         seconds.alias("ingested_at"),

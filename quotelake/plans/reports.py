@@ -149,12 +149,17 @@ def hourly_null_price_rates(spark: SparkSession, folder: str) -> DataFrame:
     return quality.null_price_rates(_silver(spark, folder))
 
 
+def _period_silver(spark: SparkSession, folder: str) -> DataFrame:
+    return layers.silver(layers.bronze_between(_bronze(spark, folder), PERIOD_START, PERIOD_END))
+
+
 def missing_hours(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.missing_hours(spark, _silver(spark, folder), PERIOD_START, PERIOD_END)
+    return quality.missing_hours(spark, _period_silver(spark, folder), PERIOD_START, PERIOD_END)
 
 
 def dense_hourly_series(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.dense_series(spark, _gold(spark, folder), PERIOD_START, PERIOD_END)
+    gold = layers.gold(_period_silver(spark, folder))
+    return quality.dense_series(spark, gold, PERIOD_START, PERIOD_END)
 
 
 def price_spike_ticks(spark: SparkSession, folder: str) -> DataFrame:

@@ -42,7 +42,8 @@ def save_gold(spark: SparkSession, gold_df: DataFrame, gold_root: str) -> str:
     Each day's rows go to one file (Gold holds at most 24 rows a day). Readers switch to
     the new version atomically; returns its folder.
     """
-    return lake.publish(spark, _by_day(gold_df).repartition("trend_date"), gold_root, partition_by=["trend_date"])
+    by_day = _by_day(gold_df).repartition("trend_date")
+    return lake.publish(spark, by_day, gold_root, partition_by=["trend_date"])
 
 
 def refresh(spark: SparkSession, bronze_path: str, gold_root: str, view: str = "silver") -> str:

@@ -60,7 +60,9 @@ def write_topic(envelopes: DataFrame, servers: str, topic: str, acks: str = "1")
     envelopes.select("value").write.format("kafka").options(**kafka_sink_options(servers, topic, acks)).save()
 
 
-def read_archive(spark: SparkSession, path: str, stream: bool = False, files_per_trigger: int | None = None) -> DataFrame:
+def read_archive(
+    spark: SparkSession, path: str, stream: bool = False, files_per_trigger: int | None = None
+) -> DataFrame:
     """Read a topic archive folder, as a batch or as a file stream in arrival order."""
     if not stream:
         return spark.read.schema(TOPIC_SCHEMA).parquet(path)

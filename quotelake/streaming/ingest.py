@@ -56,9 +56,8 @@ def start_after(messages: DataFrame, starts: DataFrame) -> DataFrame:
     ``starts`` holds one row per topic partition, so it is broadcast; the join is a
     stream-static join and keeps the stream narrow.
     """
-    return messages.join(F.broadcast(starts), "partition").where(F.col("offset") >= F.col("start_offset")).drop(
-        "start_offset"
-    )
+    joined = messages.join(F.broadcast(starts), "partition")
+    return joined.where(F.col("offset") >= F.col("start_offset")).drop("start_offset")
 
 
 def utc_micros(wall_clock: str) -> int:
@@ -82,7 +81,8 @@ def start_offsets_at(messages: DataFrame, start: str) -> DataFrame:
 
 
 def start_quarantine(messages: DataFrame, quarantine_path: str, bronze_path: str,
-                     checkpoint_root: str, trigger: dict | None = None) -> tuple[StreamingQuery, StreamingQuery]:
+                     checkpoint_root: str,
+                     trigger: dict | None = None) -> tuple[StreamingQuery, StreamingQuery]:
     """Validate a message stream: bad messages (with a reason) to a quarantine table,
     valid ones to Bronze. Two file sinks, each with its own checkpoint, so both outputs
     are exactly-once and either can restart on its own."""

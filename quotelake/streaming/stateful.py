@@ -70,7 +70,8 @@ def _finish_trends(batch: DataFrame) -> DataFrame:
 def start_hourly_trends(messages: DataFrame, path: str, checkpoint: str,
                         trigger: dict | None = None) -> StreamingQuery:
     """Keep the hourly Gold trends of a message stream in the table at ``path``."""
-    ticks = silver(flatten(messages)).withColumn("trend_hour", epoch_hour(ntz_to_epoch(F.col("extracted_at"))))
+    hour = epoch_hour(ntz_to_epoch(F.col("extracted_at")))
+    ticks = silver(flatten(messages)).withColumn("trend_hour", hour)
     agg = ticks.groupBy("trend_hour").agg(
         *_price_parts(), F.count(F.lit(1)).alias("total_heartbeat_ticks_received")
     )
@@ -117,7 +118,9 @@ def first_copies(messages: DataFrame) -> DataFrame:
     )
 
 
-def start_dedup(messages: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def start_dedup(
+    messages: DataFrame, path: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
     """Append the first copy of every distinct message to the table at ``path``."""
     return append_parquet(first_copies(messages), path, checkpoint, trigger, "dedup_messages")
 

@@ -45,3 +45,9 @@ def test_latest_is_a_top_one(spark):
 def test_spikes_broadcast_the_hourly_means(spark):
     plan = _plan(reports.price_spike_ticks(spark, data_dir("sf0.01")))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_period_reports_push_the_period_to_the_scan(spark):
+    for name in ("missing_hours", "dense_hourly_series"):
+        plan = _plan(getattr(reports, name)(spark, data_dir("sf0.01")))
+        assert "GreaterThanOrEqual(extraction_timestamp,1709251200)" in plan, name
