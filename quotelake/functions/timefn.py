@@ -8,7 +8,7 @@ and daily buckets here are computed on epoch numbers and turned into zone-less
 from __future__ import annotations
 
 import math
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,7 +51,21 @@ def epoch_date(seconds: Column) -> Column:
 
 def ntz_to_epoch(ts: Column) -> Column:
     """Seconds since 1970 of a zone-less timestamp read as UTC."""
-    return F.timestamp_diff("SECOND", _epoch_ntz(), ts)
+    # From calendar fields: ``timestampdiff`` on zone-less values goes through the session
+    # zone and is an hour off inside a daylight-saving gap.
+    days = F.unix_date(ts.cast("date")).cast("long")
+    return days * 86400 + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
+
+
+def ntz_plus_hours(ts: Column, hours) -> Column:
+    """A zone-less timestamp moved by a whole number of hours, through epoch seconds."""
+    n = hours if isinstance(hours, Column) else F.lit(hours)
+    return epoch_to_ntz(ntz_to_epoch(ts) + n * F.lit(3600))
+
+
+def ntz_hours_between(start: Column, end: Column) -> Column:
+    """Whole hours from ``start`` to ``end`` (zone-less timestamps on whole hours)."""
+    return F.floor((ntz_to_epoch(end) - ntz_to_epoch(start)) / F.lit(3600)).cast("long")
 
 
 def instant_hour(ts: Column) -> Column:
@@ -76,11 +90,10 @@ def hour_grid(spark: SparkSession, start: str, end: str) -> DataFrame:
     Built with ``spark.range`` so the grid is generated in parallel, a slice per task,
     instead of being materialised on the driver.
     """
-    lo = datetime.fromisoformat(start)
-    hours = math.ceil((datetime.fromisoformat(end) - lo).total_seconds() / 3600)
-    first = F.lit(lo.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
-    # A period that does not start on a whole hour begins at its next whole hour.
-    first = F.timestamp_add("SECOND", F.lit(-(lo.minute * 60 + lo.second) % 3600), first)
-    return spark.range(max(hours, 0)).select(
-        F.timestamp_add("HOUR", F.col("id"), first).alias("trend_hour")
-    ).where(F.col("trend_hour") < F.lit(end).cast("timestamp_ntz"))
+    lo = int(datetime.fromisoformat(start).replace(tzinfo=timezone.utc).timestamp())
+    hi = int(datetime.fromisoformat(end).replace(tzinfo=timezone.utc).timestamp())
+    first = lo + (-lo) % 3600  # a period not starting on a whole hour begins at the next one
+    hours = max(math.ceil((hi - first) / 3600), 0)
+    return spark.range(hours).select(
+        epoch_to_ntz(F.lit(first) + F.col("id") * F.lit(3600)).alias("trend_hour")
+    )

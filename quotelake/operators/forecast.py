@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions.money import is_finite
-from quotelake.functions.timefn import ntz_to_epoch
+from quotelake.functions.timefn import ntz_plus_hours, ntz_to_epoch
 from quotelake.operators.serving import price_series
 from quotelake.spec import ASSETS
 
@@ -44,7 +44,7 @@ def lagged(series: DataFrame) -> DataFrame:
     for k in LAGS:
         shifted = base.select(
             "asset",
-            F.timestamp_add("HOUR", F.lit(k), F.col("trend_hour")).alias("trend_hour"),
+            ntz_plus_hours(F.col("trend_hour"), k).alias("trend_hour"),
             F.col("label").alias(f"lag{k}"),
         )
         frame = frame.join(shifted, ["asset", "trend_hour"], "inner" if k > 1 else "full_outer")

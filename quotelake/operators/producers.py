@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.functions.money import cent_means, is_finite, round_cents
-from quotelake.functions.timefn import epoch_hour, epoch_to_ntz, usable_epoch
+from quotelake.functions.timefn import (
+    epoch_hour,
+    epoch_to_ntz,
+    ntz_hours_between,
+    ntz_plus_hours,
+    usable_epoch,
+)
 from quotelake.operators.envelopes import flatten
 from quotelake.spec import ASSETS
 
@@ -106,10 +112,10 @@ def outage_spans(heartbeats: DataFrame) -> DataFrame:
     )
     w = Window.partitionBy("producer").orderBy("trend_hour")
     with_prev = hours.withColumn("prev", F.lag("trend_hour").over(w))
-    gap_start = F.timestamp_add("HOUR", F.lit(1), F.col("prev"))
+    gap_start = ntz_plus_hours(F.col("prev"), 1)
     return with_prev.where(F.col("prev").isNotNull() & (F.col("trend_hour") > gap_start)).select(
         "producer",
         gap_start.alias("gap_start"),
         F.col("trend_hour").alias("gap_end"),
-        F.timestamp_diff("HOUR", gap_start, F.col("trend_hour")).alias("missing_hours"),
+        ntz_hours_between(gap_start, F.col("trend_hour")).alias("missing_hours"),
     )
