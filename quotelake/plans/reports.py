@@ -69,8 +69,8 @@ def silver_long_ticks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gold_hourly_trends(spark: SparkSession, folder: str) -> DataFrame:
-    """Gold, saved as the Gold table (a new version replacing the previous one)."""
-    root = session.work_folder(spark, "gold")
+    """Gold, saved as the warehouse's Gold table (a new version replacing the previous one)."""
+    root = session.warehouse_path(spark, "gold")
     warehouse.save_gold(spark, _gold(spark, folder), root)
     return warehouse.read_gold(spark, root)
 

@@ -24,6 +24,11 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def warehouse_path(spark: SparkSession, table: str) -> str:
+    """The stable location of a warehouse table under the work root."""
+    return f"{work_root(spark)}/quotelake/warehouse/{table}"
+
+
 def work_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the work root for one run of a job."""
     return f"{work_root(spark)}/quotelake/{name}-{uuid.uuid4().hex[:12]}"
