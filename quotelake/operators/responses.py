@@ -21,15 +21,17 @@ def json_responses(responses: DataFrame) -> DataFrame:
     return flagged.where(F.col("__is_json")).drop("__is_json")
 
 
-def wrap(responses: DataFrame, at: str = "polled_at") -> DataFrame:
+def wrap(responses: DataFrame, at: str | None = "polled_at") -> DataFrame:
     """Envelope of each accepted response: ``{"ingested_at": <seconds>, "metrics": <body>}``.
 
-    ``ingested_at`` is the poll time in whole epoch seconds, rounded down. The body is
+    ``ingested_at`` is the instant in column ``at`` in whole epoch seconds, rounded down;
+    with ``at=None`` it is the clock of the query (one value per query or micro-batch),
+    as a live poller stamps its snapshots. The body is
     spliced in as received (outer white space trimmed): it is already known to be one
     JSON value, so re-serialising it would only cost time; a reader of the envelope sees
     every member and nested value, with the last of a repeated member winning as usual.
     """
-    seconds = F.unix_seconds(F.col(at))
+    seconds = F.unix_seconds(F.col(at) if at else F.current_timestamp())
     body = F.regexp_replace(F.col("body"), _OUTER_WS, "")
     text = F.concat(
         F.lit('{"ingested_at": '), seconds.cast("string"), F.lit(', "metrics": '), body, F.lit("}")

@@ -60,6 +60,15 @@ def read_gold(spark: SparkSession, gold_root: str) -> DataFrame:
     return lake.read_table(spark, gold_root).select(*GOLD_COLUMNS)
 
 
+def publish_gold_view(
+    spark: SparkSession, gold_root: str, name: str = "fct_hourly_market_trends"
+) -> DataFrame:
+    """Name the current Gold version as temporary view ``name``, for SQL readers."""
+    df = read_gold(spark, gold_root)
+    df.createOrReplaceTempView(name)
+    return df
+
+
 @dataclass
 class MergeResult:
     """Outcome of :func:`late_merge`: the new Gold folder and the hours it recomputed."""

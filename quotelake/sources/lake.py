@@ -22,6 +22,30 @@ from quotelake.spec import BRONZE_COLUMNS, BRONZE_SCHEMA
 _VERSION = re.compile(r"^v=(\d+)$")
 
 
+def lake_options(
+    endpoint: str | None = None,
+    path_style: bool = True,
+    ssl: bool = True,
+    timeout_ms: int = 60_000,
+) -> dict[str, str]:
+    """Session settings for a lake on an S3-compatible object store (``s3a://`` paths).
+
+    Credentials are not set here: they come from the Hadoop credential provider chain
+    (environment, instance profile, or a provider the cluster configures).
+    """
+    opts = {
+        "spark.hadoop.fs.s3a.impl": "org.apache.hadoop.fs.s3a.S3AFileSystem",
+        "spark.hadoop.fs.s3a.path.style.access": str(path_style).lower(),
+        "spark.hadoop.fs.s3a.connection.ssl.enabled": str(ssl).lower(),
+        "spark.hadoop.fs.s3a.connection.timeout": str(timeout_ms),
+        "spark.hadoop.fs.s3a.connection.establish.timeout": str(timeout_ms),
+        "spark.hadoop.fs.s3a.connection.acquisition.timeout": str(timeout_ms),
+    }
+    if endpoint:
+        opts["spark.hadoop.fs.s3a.endpoint"] = endpoint
+    return opts
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

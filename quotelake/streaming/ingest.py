@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from quotelake.functions.timefn import epoch_date
 from quotelake.operators.envelopes import classify, flatten, quarantined, valid_bronze
 
 # The ingest's production cadence: one micro-batch every 10 seconds.
@@ -23,7 +24,7 @@ DRAIN = {"availableNow": True}
 
 
 def append_parquet(df: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,
-                   name: str | None = None) -> StreamingQuery:
+                   name: str | None = None, partition_by: list[str] | None = None) -> StreamingQuery:
     """Start an append-only Parquet file sink with its own checkpoint."""
     writer = (
         df.writeStream.format("parquet")
@@ -32,15 +33,25 @@ def append_parquet(df: DataFrame, path: str, checkpoint: str, trigger: dict | No
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or INGEST_TRIGGER))
     )
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
     if name:
         writer = writer.queryName(name)
     return writer.start()
 
 
 def start_ingest(messages: DataFrame, bronze_path: str, checkpoint: str,
-                 trigger: dict | None = None) -> StreamingQuery:
-    """Decode a stream of topic messages into Bronze rows appended to ``bronze_path``."""
-    return append_parquet(flatten(messages), bronze_path, checkpoint, trigger, "bronze_ingest")
+                 trigger: dict | None = None, partition_by_date: bool = False) -> StreamingQuery:
+    """Decode a stream of topic messages into Bronze rows appended to ``bronze_path``.
+
+    With ``partition_by_date`` the lake gets one folder per ``ingest_date`` (the UTC date
+    of the ingestion time; null for rows without a usable time), so date filters prune.
+    """
+    bronze = flatten(messages)
+    if not partition_by_date:
+        return append_parquet(bronze, bronze_path, checkpoint, trigger, "bronze_ingest")
+    dated = bronze.withColumn("ingest_date", epoch_date(F.col("extraction_timestamp")))
+    return append_parquet(dated, bronze_path, checkpoint, trigger, "bronze_ingest", ["ingest_date"])
 
 
 def run_to_end(query: StreamingQuery) -> None:

@@ -91,3 +91,25 @@ def test_partitioned_bronze_round_trip(spark, tmp_path):
     assert len(day) == 7 and all(str(r["ingest_date"]) == "2024-03-01" for r in day)
     back = spark.read.parquet(path).select(*df.columns).collect()
     assert same_rows(back, df.collect())[0]
+
+
+def test_date_partitioned_stream_and_named_views(spark, tmp_path):
+    landing, bronze, chk, gold_root = (_folder(tmp_path, n) for n in ("topic", "bronze", "chk", "gold"))
+    msgs = [(None, b'{"ingested_at": %d, "metrics": {"bitcoin": {"usd": 1}}}' % (H + i * 43200), "t", 0, i,
+             None, 0) for i in range(4)] + [(None, b"not json", "t", 0, 9, None, 0)]
+    spark.createDataFrame(msgs, TOPIC_SCHEMA).write.parquet(landing)
+    q = ingest.start_ingest(topic.read_archive(spark, landing, stream=True), bronze, chk, ingest.DRAIN,
+                            partition_by_date=True)
+    ingest.run_to_end(q)
+    dates = sorted(str(r[0]) for r in spark.read.parquet(bronze).select("ingest_date").collect())
+    assert dates == ["2024-03-01", "2024-03-01", "2024-03-02", "2024-03-02", "None"]
+    warehouse.refresh(spark, bronze, gold_root, view="silver_view")
+    assert spark.table("silver_view").count() == 4
+    warehouse.publish_gold_view(spark, gold_root, "gold_view")
+    assert spark.sql("SELECT sum(total_heartbeat_ticks_received) FROM gold_view").first()[0] == 4
+
+
+def test_lake_options_name_no_credentials():
+    opts = lake.lake_options("http://store:9000", ssl=False)
+    assert opts["spark.hadoop.fs.s3a.endpoint"] == "http://store:9000"
+    assert not any("key" in k for k in opts)
