@@ -180,8 +180,49 @@ SELECT value, count(*) AS copies, min("timestamp") AS first_seen, max("timestamp
 FROM feed_messages WHERE value IS NOT NULL GROUP BY value HAVING count(*) >= 2
 """
 
+SILVER_DECIMAL = "SELECT extracted_at, " + ", ".join(
+    f"CASE WHEN isfinite({a}_usd) AND abs({a}_usd) < 1e16 THEN CAST({a}_usd AS DECIMAL(18,2)) END AS {a}_usd"
+    for a in _ASSETS
+) + f" FROM ({SILVER}) s"
+
+
+def _pair_correlation(a: str, b: str) -> str:
+    both = f"isfinite(avg_{a}_price) AND isfinite(avg_{b}_price)"
+    x, y = f"avg_{a}_price", f"avg_{b}_price"
+    return f"""
+SELECT '{a}' AS asset_a, '{b}' AS asset_b, count(*) FILTER (WHERE {both}) AS hours,
+  CASE WHEN count(*) FILTER (WHERE {both}) >= 2
+        AND var_pop({x}) FILTER (WHERE {both}) > 0 AND var_pop({y}) FILTER (WHERE {both}) > 0
+       THEN corr({x}, {y}) FILTER (WHERE {both}) END AS correlation
+FROM ({HOURLY_GOLD}) g"""
+
+
+ASSET_CORRELATION = " UNION ALL ".join(
+    _pair_correlation(a, b) for i, a in enumerate(_ASSETS) for b in _ASSETS[i + 1:]
+)
+
+
+def _trend_fit(a: str) -> str:
+    ok = f"isfinite(avg_{a}_price)"
+    t = "(epoch(trend_hour) - epoch(TIMESTAMP '2024-03-01 00:00:00')) / 3600.0"
+    y = f"avg_{a}_price"
+    fit = f"count(*) FILTER (WHERE {ok}) >= 2 AND var_pop({t}) FILTER (WHERE {ok}) > 0"
+    return f"""
+SELECT '{a}' AS asset, count(*) FILTER (WHERE {ok}) AS hours,
+  CASE WHEN {fit} THEN regr_slope({y}, {t}) FILTER (WHERE {ok}) END AS slope_per_hour,
+  CASE WHEN {fit} THEN regr_intercept({y}, {t}) FILTER (WHERE {ok}) END AS intercept,
+  CASE WHEN {fit} AND var_pop({y}) FILTER (WHERE {ok}) > 0
+       THEN power(corr({y}, {t}) FILTER (WHERE {ok}), 2) END AS r2
+FROM ({HOURLY_GOLD}) g"""
+
+
+ASSET_TREND_FIT = " UNION ALL ".join(_trend_fit(a) for a in _ASSETS)
+
 BY_QUERY = {
     "silver_clean": SILVER_CLEAN,
+    "silver_decimal": SILVER_DECIMAL,
+    "asset_correlation": ASSET_CORRELATION,
+    "asset_trend_fit": ASSET_TREND_FIT,
     "silver_long_ticks": SILVER_LONG,
     "gold_hourly_trends": HOURLY_GOLD,
     "daily_market_trends": DAILY_GOLD,
