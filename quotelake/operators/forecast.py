@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.money import is_finite
 from quotelake.functions.timefn import ntz_plus_hours, ntz_to_epoch
+from quotelake.operators.joins import materialize
 from quotelake.operators.serving import price_series
 from quotelake.spec import ASSETS
 
@@ -63,31 +64,28 @@ def forecast(gold: DataFrame, holdout: float = 0.2) -> DataFrame:
     """Train one model per asset and forecast the hour after the last Gold hour."""
     spark = gold.sparkSession
     frame = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(lagged(price_series(gold)))
-    frame = frame.persist()
+    frame = materialize(frame)
     rows = []
-    try:
-        for asset in ASSETS:
-            data = frame.where(F.col("asset") == asset)
-            known = data.where(F.col("label").isNotNull())
-            seconds = ntz_to_epoch(F.col("trend_hour"))
-            bounds = known.agg(
-                F.percentile_approx(seconds, 1 - holdout).alias("cut"), F.count(F.lit(1)).alias("n")
-            ).first()
-            if not bounds or not bounds["n"] or bounds["n"] < 10:
-                continue
-            cut = seconds > F.lit(bounds["cut"])
-            train, test = known.where(~cut), known.where(cut)
-            model = LinearRegression(featuresCol="features", labelCol="label").fit(train)
-            scored = model.transform(test)
-            ev = RegressionEvaluator(labelCol="label", metricName="rmse")
-            rmse = ev.evaluate(scored, {ev.predictionCol: "prediction"})
-            naive = ev.evaluate(test.withColumn("naive", F.col("lag1")), {ev.predictionCol: "naive"})
-            ahead = model.transform(data.where(F.col("label").isNull()))
-            nxt = ahead.orderBy(F.col("trend_hour").desc()).first()
-            rows.append(
-                (asset, train.count(), test.count(), float(rmse), float(naive),
-                 nxt["trend_hour"] if nxt else None, float(nxt["prediction"]) if nxt else None)
-            )
-    finally:
-        frame.unpersist()
+    for asset in ASSETS:
+        data = frame.where(F.col("asset") == asset)
+        known = data.where(F.col("label").isNotNull())
+        seconds = ntz_to_epoch(F.col("trend_hour"))
+        bounds = known.agg(
+            F.percentile_approx(seconds, 1 - holdout).alias("cut"), F.count(F.lit(1)).alias("n")
+        ).first()
+        if not bounds or not bounds["n"] or bounds["n"] < 10:
+            continue
+        cut = seconds > F.lit(bounds["cut"])
+        train, test = known.where(~cut), known.where(cut)
+        model = LinearRegression(featuresCol="features", labelCol="label").fit(train)
+        scored = model.transform(test)
+        ev = RegressionEvaluator(labelCol="label", metricName="rmse")
+        rmse = ev.evaluate(scored, {ev.predictionCol: "prediction"})
+        naive = ev.evaluate(test.withColumn("naive", F.col("lag1")), {ev.predictionCol: "naive"})
+        ahead = model.transform(data.where(F.col("label").isNull()))
+        nxt = ahead.orderBy(F.col("trend_hour").desc()).first()
+        rows.append(
+            (asset, train.count(), test.count(), float(rmse), float(naive),
+             nxt["trend_hour"] if nxt else None, float(nxt["prediction"]) if nxt else None)
+        )
     return spark.createDataFrame(rows, OUTPUT)

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions.timefn import floor_epoch, ntz_to_epoch
+from quotelake.operators.joins import materialize
 
 # Hourly rows per block: 30 days.
 BLOCK_SECONDS = 30 * 86400
@@ -42,7 +43,7 @@ def block_scan(
     sorted block given its entering state.
     """
     block = floor_epoch(ntz_to_epoch(F.col(time_col)), block_seconds)
-    blocked = df.withColumn("__block", block)
+    blocked = materialize(df.withColumn("__block", block))
 
     def _summaries(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(time_col, kind="stable")
