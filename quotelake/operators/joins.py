@@ -22,12 +22,15 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def broadcast_if_small(
+    df: DataFrame, limit: int = BROADCAST_ROW_LIMIT, materialized: bool = False
+) -> DataFrame:
     """``df`` marked for broadcast when it holds at most ``limit`` rows, else unchanged.
 
-    ``df`` is materialised first, so its plan (typically an aggregate over a large
-    input) runs once for both the size check and the join.
+    ``df`` is materialised first, so its plan, typically an aggregate over a large input,
+    runs once for the size check and the join; ``materialized`` skips that step for a
+    side that already reads materialised rows and is cheap to compute again.
     """
-    done = materialize(df)
+    done = df if materialized else materialize(df)
     small = done.limit(limit + 1).count() <= limit
     return F.broadcast(done) if small else done

@@ -96,13 +96,24 @@ def start_producer_heartbeats(messages: DataFrame, path: str, checkpoint: str,
 _FIRST_COPY = "key binary, value binary, partition int, offset long, timestamp timestamp"
 
 
+_ORDER = ["timestamp", "partition", "offset"]
+
+
 def _first_copy(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = [b for b in batches]
-    if state.exists:
+    # Only the least copy of each Arrow batch is kept, so a body with millions of copies
+    # in one micro-batch costs one batch of memory, not all of its copies.
+    best = None
+    for batch in batches:
+        if state.exists:
+            continue
+        first = batch.sort_values(_ORDER, kind="stable").iloc[:1]
+        if best is not None:
+            first = pd.concat([best, first]).sort_values(_ORDER, kind="stable").iloc[:1]
+        best = first
+    if state.exists or best is None:
         return
-    pdf = pd.concat(rows).sort_values(["timestamp", "partition", "offset"], kind="stable")
     state.update((True,))
-    yield pdf.iloc[:1][["key", "value", "partition", "offset", "timestamp"]]
+    yield best[["key", "value", "partition", "offset", "timestamp"]]
 
 
 def first_copies(messages: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.operators.joins import broadcast_if_small
+from quotelake.operators.joins import broadcast_if_small, materialize
 from quotelake.sources import lake
 
 
@@ -17,10 +17,14 @@ def upsert_partitions(changes: DataFrame, path: str, keys: list[str], day_col: s
     replacing.
     """
     spark = changes.sparkSession
+    # A micro-batch's rows are computed once (re-running them would re-run the stateful
+    # operator that produced them) and reused for the day list, the match and the union.
+    changes = materialize(changes)
     merged = changes
     if lake.exists(spark, path):
         days = changes.select(day_col).distinct()
-        current = spark.read.parquet(path).join(broadcast_if_small(days), day_col, "left_semi")
+        touched = broadcast_if_small(days, materialized=True)
+        current = spark.read.parquet(path).join(touched, day_col, "left_semi")
         changed = changes.select(*[F.col(k).alias(f"__{k}") for k in keys])
         same = [current[k].eqNullSafe(changed[f"__{k}"]) for k in keys]
         cond = same[0]
