@@ -101,12 +101,20 @@ def unknown_members(messages: DataFrame) -> DataFrame:
 def duplicate_bodies(messages: DataFrame) -> DataFrame:
     """Message bodies carried by two or more messages, byte for byte.
 
-    Grouping is by the value bytes themselves, after map-side partial aggregation, so a
-    body repeated by a hot producer collapses to one row per task before the shuffle.
+    Most bodies occur once, so grouping all of them by their bytes would shuffle the
+    whole topic. Instead the SHA-256 digests are counted first (32 bytes per message
+    cross the network, combined map-side, so a hot body costs one row per task); only
+    messages whose digest occurs twice or more are then grouped by their exact bytes.
+    Every repeated body has a repeated digest, and the exact second grouping keeps the
+    result byte-exact.
     """
+    bodies = messages.where(F.col("value").isNotNull()).select(
+        "value", "timestamp", F.sha2(F.col("value"), 256).alias("digest")
+    )
+    repeated = bodies.groupBy("digest").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2)
+    candidates = bodies.join(broadcast_if_small(repeated.select("digest")), "digest", "left_semi")
     return (
-        messages.where(F.col("value").isNotNull())
-        .groupBy("value")
+        candidates.groupBy("value")
         .agg(
             F.count(F.lit(1)).alias("copies"),
             F.min("timestamp").alias("first_seen"),

@@ -91,6 +91,15 @@ def late_merge(
     hour = epoch_hour(ntz_to_epoch(F.col("extracted_at")))
     touched = silver(new_bronze).select(hour.alias("trend_hour")).distinct()
     touched_b = broadcast_if_small(touched)
+    # The touched span, stated on the raw epoch column, lets the lake scan skip files and
+    # row groups outside it before the exact semi-join on the touched hours.
+    span = touched_b.agg(
+        F.min(ntz_to_epoch(F.col("trend_hour"))).alias("lo"),
+        F.max(ntz_to_epoch(F.col("trend_hour"))).alias("hi"),
+    ).first()
+    if span["lo"] is not None:
+        ts = F.col("extraction_timestamp")
+        all_bronze = all_bronze.where((ts >= F.lit(span["lo"])) & (ts < F.lit(span["hi"] + 3600)))
     affected = silver(all_bronze).withColumn("__hour", hour).join(
         touched_b.withColumnRenamed("trend_hour", "__hour"), "__hour", "left_semi"
     ).drop("__hour")
