@@ -14,7 +14,7 @@ from quotelake import session
 from quotelake.operators import envelopes, forecast, layers, producers, quality, responses, serving, stats
 from quotelake.plans import pipelines, warehouse
 from quotelake.sources import lake
-from quotelake.sources.tables import load
+from quotelake.sources.tables import load, spread
 
 # Default report periods: the first four weeks of the quote feed (UTC wall clock).
 PERIOD_START = "2024-03-01 00:00:00"
@@ -34,11 +34,11 @@ def _gold(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _messages(spark: SparkSession, folder: str) -> DataFrame:
-    return load(spark, folder, "feed_messages")
+    return spread(load(spark, folder, "feed_messages"))
 
 
 def _responses(spark: SparkSession, folder: str) -> DataFrame:
-    return load(spark, folder, "api_responses")
+    return spread(load(spark, folder, "api_responses"))
 
 
 # -- Bronze, Silver, Gold ----------------------------------------------------------------

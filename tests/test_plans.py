@@ -31,7 +31,10 @@ def test_gold_shuffles_once_after_partial_aggregation(spark):
 
 
 def test_flatten_has_no_shuffle_and_no_row_udf(spark):
-    plan = _plan(reports.flatten_messages(spark, data_dir("sf0.01")))
+    from quotelake.operators import envelopes
+    from quotelake.sources.tables import load
+
+    plan = _plan(envelopes.flatten(load(spark, data_dir("sf0.01"), "feed_messages")))
     assert _exchanges(plan) == 0
     assert "ArrowEvalPython" in plan and "BatchEvalPython" not in plan
     assert "ReadSchema: struct<value:binary>" in plan
@@ -56,3 +59,13 @@ def test_report_periods_reach_the_scan(spark):
     plan = _plan(period)
     assert "GreaterThanOrEqual(extraction_timestamp,1709251200)" in plan
     assert "LessThan(extraction_timestamp,1711584000)" in plan or "LessThan(e" in plan
+
+
+def test_spread_only_splits_inputs_with_too_few_splits(spark):
+    from quotelake.sources.tables import spread
+
+    cores = spark.sparkContext.defaultParallelism
+    few = spark.range(100).coalesce(1)
+    many = spark.range(100).repartition(cores * 2)
+    assert spread(few).rdd.getNumPartitions() == cores
+    assert spread(many) is many
