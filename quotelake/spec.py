@@ -25,29 +25,12 @@ TOPIC_SCHEMA = T.StructType(
     ]
 )
 
-_QUOTE = T.StructType(
-    [
-        T.StructField(CURRENCY, T.DoubleType()),
-        T.StructField(VOLUME, T.DoubleType()),
-        T.StructField(SOLANA_VOLUME_ALIAS, T.DoubleType()),
-    ]
-)
-
-# Fixed envelope schema the ingest decodes against; unknown members are dropped.
-ENVELOPE_SCHEMA = T.StructType(
-    [
-        T.StructField("ingested_at", T.LongType()),
-        T.StructField("metrics", T.StructType([T.StructField(a, _QUOTE) for a in ASSETS])),
-    ]
-)
-
 BRONZE_SCHEMA = T.StructType(
     [T.StructField("extraction_timestamp", T.LongType())]
     + [T.StructField(f"{a}_price", T.DoubleType()) for a in ASSETS]
 )
 
 BRONZE_COLUMNS = tuple(f.name for f in BRONZE_SCHEMA.fields)
-SILVER_COLUMNS = ("extracted_at",) + tuple(f"{a}_usd" for a in ASSETS)
 GOLD_COLUMNS = (
     ("trend_hour",)
     + tuple(f"avg_{a}_price" for a in ASSETS)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from quotelake.functions.money import usd_label
 from quotelake.operators import serving
 from quotelake.plans import reports
+from quotelake.spec import GOLD_SCHEMA
 from tests.support import data_dir
 
 
@@ -45,7 +46,7 @@ def test_previews_and_has_data(spark):
     five = reports.gold_preview(spark, tables).collect()
     assert len(five) == 5 and len(set(five)) == 5 and all(r in gold for r in five)
     assert reports.mart_has_data(spark, tables).collect()[0]["has_data"] is True
-    empty = spark.createDataFrame([], reports.gold_hourly_trends(spark, tables).schema)
+    empty = spark.createDataFrame([], GOLD_SCHEMA)
     assert serving.has_data(empty).collect()[0]["has_data"] is False
     assert serving.scorecard(empty).count() == 0
 
