@@ -85,17 +85,23 @@ def read_bronze_date(spark: SparkSession, path: str, date: str) -> DataFrame:
 # -- versioned tables -----------------------------------------------------------------
 
 
-def versions(spark: SparkSession, root: str) -> list[int]:
-    """Committed version numbers under ``root``, ascending."""
+def _version_folders(spark: SparkSession, root: str) -> list[tuple[int, bool]]:
+    """(version, committed) for every ``v=<n>`` folder under ``root``."""
     fs, p = _fs(spark, root)
     if not fs.exists(p):
         return []
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
     found = []
     for status in fs.listStatus(p):
         m = _VERSION.match(status.getPath().getName())
-        if m and fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            found.append(int(m.group(1)))
-    return sorted(found)
+        if m:
+            found.append((int(m.group(1)), bool(fs.exists(hadoop_path(status.getPath(), "_SUCCESS")))))
+    return found
+
+
+def versions(spark: SparkSession, root: str) -> list[int]:
+    """Committed version numbers under ``root``, ascending."""
+    return sorted(v for v, committed in _version_folders(spark, root) if committed)
 
 
 def current_path(spark: SparkSession, root: str) -> str | None:
@@ -108,10 +114,12 @@ def publish(spark: SparkSession, df: DataFrame, root: str, partition_by: list[st
             files: int | None = None) -> str:
     """Write ``df`` as the next version of the table at ``root`` and return its folder.
 
-    ``files`` coalesces the output to that many files (no shuffle).
+    ``files`` coalesces the output to that many files (no shuffle). The new number is past
+    every existing version folder, so a write that failed earlier (a folder without its
+    commit marker) is neither reused nor ever read.
     """
-    vs = versions(spark, root)
-    target = f"{root.rstrip('/')}/v={(vs[-1] + 1) if vs else 1}"
+    taken = [v for v, _committed in _version_folders(spark, root)]
+    target = f"{root.rstrip('/')}/v={max(taken, default=0) + 1}"
     out = df.coalesce(files) if files else df
     writer = out.write.mode("errorifexists")
     if partition_by:
@@ -129,12 +137,6 @@ def read_table(spark: SparkSession, root: str, schema=None) -> DataFrame:
     return reader.parquet(path)
 
 
-def folder_bytes(spark: SparkSession, path: str) -> int:
-    """Total size of the files under ``path``."""
-    fs, p = _fs(spark, path)
-    return int(fs.getContentSummary(p).getLength())
-
-
 def compact(spark: SparkSession, source: str, root: str, target_bytes: int = 128 * 1024 * 1024) -> str:
     """Rewrite the Parquet files of ``source`` as about ``target_bytes``-sized files.
 

@@ -113,3 +113,16 @@ def test_lake_options_name_no_credentials():
     opts = lake.lake_options("http://store:9000", ssl=False)
     assert opts["spark.hadoop.fs.s3a.endpoint"] == "http://store:9000"
     assert not any("key" in k for k in opts)
+
+
+def test_failed_version_is_skipped(spark, tmp_path):
+    root = _folder(tmp_path, "table")
+    lake.publish(spark, spark.createDataFrame(TICKS, BRONZE), root)
+    # A version folder without its commit marker, as a failed write leaves it.
+    spark.createDataFrame(LATE, BRONZE).write.option(
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false"
+    ).parquet(f"{root}/v=2")
+    assert lake.versions(spark, root) == [1]
+    assert lake.read_table(spark, root).count() == len(TICKS)
+    assert lake.publish(spark, spark.createDataFrame(LATE, BRONZE), root).endswith("v=3")
+    assert lake.read_table(spark, root).count() == len(LATE)
