@@ -16,6 +16,8 @@ from quotelake.plans import pipelines, warehouse
 from quotelake.sources import lake
 from quotelake.sources.tables import load, spread
 
+QUARANTINE_SCHEMA = "topic string, partition int, offset long, reason string, value binary"
+
 # Default report periods: the first four weeks of the quote feed (UTC wall clock).
 PERIOD_START = "2024-03-01 00:00:00"
 PERIOD_END = "2024-03-28 00:00:00"
@@ -240,7 +242,10 @@ def producer_outage_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_bad_messages(spark: SparkSession, folder: str) -> DataFrame:
-    return envelopes.quarantined(envelopes.classify(_messages(spark, folder)))
+    """Messages set aside with a reason; valid ones go on to a Bronze folder."""
+    root = session.work_folder(spark, "triage")
+    pipelines.triage(_messages(spark, folder), f"{root}/quarantine", f"{root}/bronze")
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{root}/quarantine")
 
 
 def duplicate_messages(spark: SparkSession, folder: str) -> DataFrame:

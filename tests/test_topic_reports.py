@@ -139,3 +139,17 @@ def test_deduplicated_gold_equals_gold_of_distinct_bodies(spark):
     want = pipelines.messages_to_gold(fm.dropDuplicates(["key", "value"])).collect()
     ok, msg = same_rows(reports.deduplicated_gold_trends(spark, tables).collect(), want)
     assert ok, msg
+
+
+def test_triage_splits_every_message_once(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from quotelake.plans import pipelines
+
+    tables = data_dir("odd")
+    fm = load(spark, tables, "feed_messages")
+    q, b = str(tmp_path / "quarantine"), str(tmp_path / "bronze")
+    pipelines.triage(fm, q, b)
+    bad, good = spark.read.parquet(q), spark.read.parquet(b)
+    assert bad.count() + good.count() == fm.count()
+    assert good.where(F.col("extraction_timestamp").isNull()).count() == 0
