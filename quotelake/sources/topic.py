@@ -19,12 +19,15 @@ def kafka_source_options(
     starting_offsets: str = "latest",
     fail_on_data_loss: bool = False,
     max_offsets_per_trigger: int | None = None,
+    starting_timestamp_ms: int | None = None,
 ) -> dict[str, str]:
     """Options of Spark's Kafka source for one topic.
 
     A first run starts at the latest offsets; later runs follow the checkpoint. With
     ``fail_on_data_loss`` off, offsets that expired from the broker are skipped instead of
-    failing the query.
+    failing the query. ``starting_timestamp_ms`` starts each partition at its first offset
+    whose broker time is at or after it (a backfill from a point in time), and
+    ``max_offsets_per_trigger`` bounds the size of a micro-batch.
     """
     opts = {
         "kafka.bootstrap.servers": servers,
@@ -34,6 +37,9 @@ def kafka_source_options(
     }
     if max_offsets_per_trigger:
         opts["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
+    if starting_timestamp_ms is not None:
+        opts["startingTimestamp"] = str(starting_timestamp_ms)
+        opts.pop("startingOffsets")
     return opts
 
 

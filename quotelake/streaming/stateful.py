@@ -121,7 +121,9 @@ def first_copies(messages: DataFrame) -> DataFrame:
 
     Within a micro-batch the copy with the least (timestamp, partition, offset) is taken;
     the state store remembers which messages were passed on, keyed by the key and the
-    SHA-256 of the value so that the state stays small whatever the message size.
+    SHA-256 of the value so that the state stays small whatever the message size. The
+    state grows with the number of distinct messages; long-running queries should use
+    the RocksDB state store provider so that it lives on local disk, not in the heap.
     """
     keyed = messages.where(F.col("value").isNotNull()).withColumn("value_sha", F.sha2(F.col("value"), 256))
     return keyed.groupBy("key", "value_sha").applyInPandasWithState(

@@ -126,3 +126,11 @@ def test_failed_version_is_skipped(spark, tmp_path):
     assert lake.read_table(spark, root).count() == len(TICKS)
     assert lake.publish(spark, spark.createDataFrame(LATE, BRONZE), root).endswith("v=3")
     assert lake.read_table(spark, root).count() == len(LATE)
+
+
+def test_kafka_source_options():
+    opts = topic.kafka_source_options("broker:9092", "market_quotes")
+    assert opts["startingOffsets"] == "latest" and opts["failOnDataLoss"] == "false"
+    back = topic.kafka_source_options("broker:9092", "market_quotes", starting_timestamp_ms=1710892800000)
+    assert back["startingTimestamp"] == "1710892800000" and "startingOffsets" not in back
+    assert topic.kafka_sink_options("broker:9092", "market_quotes")["kafka.acks"] == "1"
