@@ -4,9 +4,9 @@ Some reports are recurrences over the whole history in time order (an exponentia
 weighted mean, the previous row with data). Rather than one global window, which puts
 every row in a single task, the rows are cut into fixed time blocks (for hourly data a
 30-day block holds at most 720 rows). A first pass summarises each block on its own; the
-driver folds the small per-block summaries in time order to get the state entering each
+Spark driver folds the small per-block summaries in time order to get the state entering each
 block; a second pass scans every block from its entering state. Both passes run one task
-per block, and the driver only ever sees one summary per block.
+per block, and the Spark driver only ever sees one summary per block.
 """
 
 from __future__ import annotations
