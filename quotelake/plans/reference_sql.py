@@ -218,8 +218,16 @@ FROM ({HOURLY_GOLD}) g"""
 
 ASSET_TREND_FIT = " UNION ALL ".join(_trend_fit(a) for a in _ASSETS)
 
+# Bronze rows of one UTC ingest date (2024-03-12), with that date.
+BRONZE_ONE_DATE = """
+SELECT *, DATE '2024-03-12' AS ingest_date FROM bronze_ticks
+WHERE extraction_timestamp >= epoch(TIMESTAMP '2024-03-12 00:00:00')
+  AND extraction_timestamp < epoch(TIMESTAMP '2024-03-13 00:00:00')
+"""
+
 BY_QUERY = {
     "silver_clean": SILVER_CLEAN,
+    "bronze_partitioned_write": BRONZE_ONE_DATE,
     "silver_decimal": SILVER_DECIMAL,
     "asset_correlation": ASSET_CORRELATION,
     "asset_trend_fit": ASSET_TREND_FIT,
