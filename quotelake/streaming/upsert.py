@@ -31,8 +31,8 @@ def upsert_partitions(changes: DataFrame, path: str, keys: list[str], day_col: s
         for c in same[1:]:
             cond = cond & c
         kept = current.join(changed, cond, "left_anti")
-        merged = kept.unionByName(changes)
-    merged = merged.checkpoint(eager=True)
+        # Materialised so that the rewrite never reads the files it replaces.
+        merged = materialize(kept.unionByName(changes))
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
