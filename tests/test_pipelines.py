@@ -118,3 +118,15 @@ def test_volume_means_brute_force(spark):
         want.append((*row, len(ds)))
     ok, msg = same_rows(reports.hourly_volume_means(spark, tables).collect(), want)
     assert ok, msg
+
+
+def test_producer_hourly_trends_brute_force(spark):
+    tables = data_dir("odd")
+    rows = load(spark, tables, "feed_messages").collect()
+    by_producer: dict = {}
+    for r, t in zip(rows, _ticks_of_messages(rows)):
+        p = None if r["key"] is None else bytes(r["key"]).decode("utf-8", "replace")
+        by_producer.setdefault(p, []).append(t)
+    want = [(p, *g) for p, ticks in by_producer.items() for g in brute.gold(ticks)]
+    ok, msg = same_rows(reports.producer_hourly_trends(spark, tables).collect(), want)
+    assert ok, msg
