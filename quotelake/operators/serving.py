@@ -52,6 +52,7 @@ def price_series(gold: DataFrame) -> DataFrame:
     ).select("asset", "trend_hour", "avg_price")
 
 
-def has_data(gold: DataFrame) -> DataFrame:
-    """Exactly one row telling whether Gold has any row; reads at most one."""
-    return gold.limit(1).agg((F.count(F.lit(1)) > 0).alias("has_data"))
+def has_data(df: DataFrame) -> DataFrame:
+    """Exactly one row telling whether ``df`` (Gold, or the Silver it is built from) has
+    any row; the limit stops the scan at the first row found."""
+    return df.limit(1).agg((F.count(F.lit(1)) > 0).alias("has_data"))

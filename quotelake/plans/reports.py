@@ -141,7 +141,9 @@ def gold_preview(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mart_has_data(spark: SparkSession, folder: str) -> DataFrame:
-    return serving.has_data(_gold(spark, folder))
+    """Whether Gold has a row. Gold has one exactly when Silver does, so the check reads
+    Silver up to its first row instead of aggregating the whole lake."""
+    return serving.has_data(_silver(spark, folder))
 
 
 # -- Quality and analytics over Silver and Gold --------------------------------------------

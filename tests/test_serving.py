@@ -57,3 +57,15 @@ def test_price_series_has_three_rows_per_hour(spark):
     series = reports.asset_price_series(spark, tables)
     assert series.count() == 3 * gold
     assert {r[0] for r in series.select("asset").distinct().collect()} == {"bitcoin", "ethereum", "solana"}
+
+
+def test_has_data_follows_usable_times(spark):
+    from quotelake.operators import layers
+
+    schema = "extraction_timestamp long, bitcoin_price double, ethereum_price double, solana_price double"
+    unusable = spark.createDataFrame([(None, 1.0, 2.0, 3.0), (253402300800, 1.0, None, None)], schema)
+    usable = unusable.unionByName(spark.createDataFrame([(0, None, None, None)], schema))
+    for bronze, want in ((unusable, False), (usable, True)):
+        silver = layers.silver(bronze)
+        assert serving.has_data(silver).first()["has_data"] is want
+        assert serving.has_data(layers.gold(silver)).first()["has_data"] is want
