@@ -50,6 +50,21 @@ def bronze_between(bronze: DataFrame, start: str, end: str) -> DataFrame:
     return bronze.where((ts >= F.lit(lo)) & (ts < F.lit(hi)))
 
 
+def latest_hour_bronze(bronze: DataFrame) -> DataFrame:
+    """The Bronze rows of the newest UTC hour that has a usable time.
+
+    The newest time is a maximum over one column; the hour's rows are then selected by a
+    range on the raw epoch column, which reaches the Parquet scan, so the newest Gold row
+    is built without aggregating the rest of the lake. Empty when no time is usable.
+    """
+    ts = F.col("extraction_timestamp")
+    newest = bronze.where(usable_epoch(ts)).agg(F.max(ts).alias("s")).first()["s"]
+    if newest is None:
+        return bronze.limit(0)
+    start = newest - newest % 3600
+    return bronze.where((ts >= F.lit(start)) & (ts < F.lit(start + 3600)))
+
+
 def silver_decimal(bronze: DataFrame) -> DataFrame:
     """Silver with prices as ``decimal(18,2)``; NaN and infinities become null."""
     s = silver(bronze)

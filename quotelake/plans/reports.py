@@ -121,7 +121,9 @@ def gold_history_oldest_first(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_scorecard(spark: SparkSession, folder: str) -> DataFrame:
-    return serving.scorecard(_gold(spark, folder))
+    """Scorecard of the newest Gold hour, built from that hour's Bronze rows only."""
+    newest = layers.latest_hour_bronze(_bronze(spark, folder))
+    return serving.scorecard(layers.gold(layers.silver(newest)))
 
 
 def gold_usd_labels(spark: SparkSession, folder: str) -> DataFrame:

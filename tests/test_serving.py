@@ -69,3 +69,12 @@ def test_has_data_follows_usable_times(spark):
         silver = layers.silver(bronze)
         assert serving.has_data(silver).first()["has_data"] is want
         assert serving.has_data(layers.gold(silver)).first()["has_data"] is want
+
+
+def test_scorecard_of_an_empty_lake_has_no_row(spark):
+    from quotelake.operators import layers
+
+    schema = "extraction_timestamp long, bitcoin_price double, ethereum_price double, solana_price double"
+    bronze = spark.createDataFrame([(None, 1.0, 2.0, 3.0)], schema)
+    newest = layers.latest_hour_bronze(bronze)
+    assert serving.scorecard(layers.gold(layers.silver(newest))).count() == 0
