@@ -59,7 +59,9 @@ def cent_mean_parts(price: Column, name: str) -> list[Column]:
     ]
 
 
-_PART_MERGE = {"s": F.sum, "n": F.sum, "big": F.sum, "f": F.sum, "nan": F.max, "pinf": F.max, "ninf": F.max}
+_PART_MERGE = {
+    "s": F.sum, "n": F.sum, "big": F.sum, "f": F.sum, "nan": F.max, "pinf": F.max, "ninf": F.max,
+}
 
 
 def merge_cent_parts(name: str) -> list[Column]:

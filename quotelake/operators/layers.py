@@ -24,15 +24,17 @@ def utc_seconds(wall_clock: str) -> int:
     return int(datetime.fromisoformat(wall_clock).replace(tzinfo=timezone.utc).timestamp())
 
 
-def silver(bronze: DataFrame) -> DataFrame:
+def silver(bronze: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Clean Bronze into Silver.
 
     Drops rows without a usable time (null, or outside years 1 to 9999 as epoch seconds),
     turns the epoch into UTC wall-clock time without zone and rounds each price to cents.
     The filter is a plain predicate on a Bronze column, so it reaches the Parquet scan.
+    ``keep`` names further columns carried along in front.
     """
     ts = F.col("extraction_timestamp")
     return bronze.where(usable_epoch(ts)).select(
+        *keep,
         epoch_to_ntz(ts).alias("extracted_at"),
         *[round_cents(F.col(f"{a}_price")).alias(f"{a}_usd") for a in ASSETS],
     )

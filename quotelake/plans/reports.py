@@ -98,9 +98,7 @@ def deduplicated_gold_trends(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def late_revision_diff(spark: SparkSession, folder: str) -> DataFrame:
-    before = _gold(spark, folder)
-    both = _bronze(spark, folder).unionByName(load(spark, folder, "bronze_arrivals"))
-    return warehouse.revision_diff(before, layers.gold(layers.silver(both)))
+    return warehouse.load_revisions(_bronze(spark, folder), load(spark, folder, "bronze_arrivals"))
 
 
 def bronze_partitioned_write(spark: SparkSession, folder: str, date: str = "2024-03-12") -> DataFrame:

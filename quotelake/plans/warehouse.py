@@ -16,7 +16,8 @@ from quotelake.functions.timefn import epoch_date, epoch_hour, ntz_to_epoch
 from quotelake.operators.joins import broadcast_if_small
 from quotelake.operators.layers import gold, silver
 from quotelake.sources import lake
-from quotelake.spec import ASSETS, GOLD_COLUMNS
+from quotelake.functions.money import cent_mean, cent_mean_parts
+from quotelake.spec import ASSETS, BRONZE_COLUMNS, GOLD_COLUMNS
 from quotelake.streaming.upsert import upsert_partitions
 
 
@@ -109,6 +110,55 @@ def late_merge(
     return MergeResult(path, touched)
 
 
+def load_revisions(old_bronze: DataFrame, new_bronze: DataFrame) -> DataFrame:
+    """Gold hours that adding ``new_bronze`` to ``old_bronze`` created or revised.
+
+    Both Gold versions come from one aggregation per hour, side by side in one row: the
+    "before" means average the old load's prices only, the "after" means all of them.
+    Each table is scanned once and one shuffle (after map-side partial aggregation)
+    carries a few rows per hour; no join is needed.
+    """
+    tagged = old_bronze.select(*BRONZE_COLUMNS, F.lit(False).alias("__new")).unionByName(
+        new_bronze.select(*BRONZE_COLUMNS, F.lit(True).alias("__new"))
+    )
+    rows = silver(tagged, keep=("__new",)).withColumn(
+        "trend_hour", epoch_hour(ntz_to_epoch(F.col("extracted_at")))
+    )
+    old = ~F.col("__new")
+    merged = rows.groupBy("trend_hour").agg(
+        *[p for a in ASSETS for p in cent_mean_parts(F.when(old, F.col(f"{a}_usd")), f"{a}_b")],
+        *[p for a in ASSETS for p in cent_mean_parts(F.col(f"{a}_usd"), f"{a}_a")],
+        F.count_if(old).alias("old_ticks"),
+        F.count(F.lit(1)).alias("ticks_after"),
+    ).withColumn("ticks_before", F.when(F.col("old_ticks") > 0, F.col("old_ticks")))
+    side_by_side = merged.select(
+        "trend_hour",
+        "ticks_before",
+        "ticks_after",
+        *[
+            c
+            for a in ASSETS
+            for c in (
+                F.when(F.col("ticks_before").isNotNull(), cent_mean(f"{a}_b")).alias(f"{a}_before"),
+                cent_mean(f"{a}_a").alias(f"{a}_after"),
+            )
+        ],
+    )
+    return _changed(side_by_side)
+
+
+def _changed(side_by_side: DataFrame) -> DataFrame:
+    """Rows of hours that are new or differ in any column (nulls and NaN compare equal)."""
+    same = F.col("ticks_before").eqNullSafe(F.col("ticks_after"))
+    for x in ASSETS:
+        same = same & F.col(f"{x}_before").eqNullSafe(F.col(f"{x}_after"))
+    change = F.when(F.col("ticks_before").isNull(), F.lit("new")).when(~same, F.lit("revised"))
+    return side_by_side.withColumn("change", change).where(F.col("change").isNotNull()).select(
+        "trend_hour", "change", "ticks_before", "ticks_after",
+        *[c for x in ASSETS for c in (f"{x}_before", f"{x}_after")],
+    )
+
+
 def revision_diff(before: DataFrame, after: DataFrame) -> DataFrame:
     """Gold hours that a later build created (``new``) or changed (``revised``).
 
@@ -124,12 +174,4 @@ def revision_diff(before: DataFrame, after: DataFrame) -> DataFrame:
         F.col("total_heartbeat_ticks_received").alias("ticks_after"),
         *[F.col(f"avg_{x}_price").alias(f"{x}_after") for x in ASSETS],
     )
-    j = a.join(b, "trend_hour", "left")
-    same = F.col("ticks_before").eqNullSafe(F.col("ticks_after"))
-    for x in ASSETS:
-        same = same & F.col(f"{x}_before").eqNullSafe(F.col(f"{x}_after"))
-    change = F.when(F.col("ticks_before").isNull(), F.lit("new")).when(~same, F.lit("revised"))
-    return j.withColumn("change", change).where(F.col("change").isNotNull()).select(
-        "trend_hour", "change", "ticks_before", "ticks_after",
-        *[c for x in ASSETS for c in (f"{x}_before", f"{x}_after")],
-    )
+    return _changed(a.join(b, "trend_hour", "left"))

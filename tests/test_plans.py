@@ -69,3 +69,8 @@ def test_spread_only_splits_inputs_with_too_few_splits(spark):
     many = spark.range(100).repartition(cores * 2)
     assert spread(few).rdd.getNumPartitions() == cores
     assert spread(many) is many
+
+
+def test_revision_diff_scans_each_load_once(spark):
+    plan = _plan(reports.late_revision_diff(spark, data_dir("sf0.01")))
+    assert plan.count("FileScan parquet") == 2
