@@ -137,7 +137,8 @@ def silver_preview(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gold_preview(spark: SparkSession, folder: str) -> DataFrame:
-    return serving.preview(_gold(spark, folder), 5)
+    """Any five Gold rows, aggregating only the hours they belong to."""
+    return layers.gold_sample(_bronze(spark, folder), 5)
 
 
 def mart_has_data(spark: SparkSession, folder: str) -> DataFrame:
