@@ -134,3 +134,16 @@ def test_kafka_source_options():
     back = topic.kafka_source_options("broker:9092", "market_quotes", starting_timestamp_ms=1710892800000)
     assert back["startingTimestamp"] == "1710892800000" and "startingOffsets" not in back
     assert topic.kafka_sink_options("broker:9092", "market_quotes")["kafka.acks"] == "1"
+
+
+def test_gold_report_replaces_the_stored_table(spark):
+    from quotelake import session
+    from quotelake.plans import reports
+    from tests.support import data_dir
+
+    root = session.warehouse_path(spark, "gold")
+    small = reports.gold_hourly_trends(spark, data_dir("sf0.001")).count()
+    first = lake.versions(spark, root)[-1]
+    large = reports.gold_hourly_trends(spark, data_dir("sf0.01")).count()
+    assert lake.versions(spark, root)[-1] == first + 1
+    assert warehouse.read_gold(spark, root).count() == large != small
