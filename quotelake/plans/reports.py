@@ -2,8 +2,8 @@
 
 Each function takes the Spark session and the folder holding the input tables
 (``<folder>/<name>.parquet``) and returns the report as a lazy DataFrame; nothing is
-collected. Jobs that write (the Gold table, a published topic) write under the session's
-work folder (see :mod:`quotelake.session`).
+collected. Jobs that write (the Gold table, a published topic, the quarantine triage) write
+under the session's work folder (see :mod:`quotelake.session`).
 """
 
 from __future__ import annotations
