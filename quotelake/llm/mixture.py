@@ -99,3 +99,12 @@ def mixed(
 
     draws = F.array_compact(F.array(*(draw(c) for c in range(COPIES))))
     return placed.select(F.col("key").alias(key), "size", "source_size", "target", draws.alias("draws"))
+
+
+def drawn(docs: DataFrame, mix: DataFrame, key: str = "doc_id") -> DataFrame:
+    """The rows of ``docs`` as often as ``mix`` takes them, shuffled within each partition.
+
+    Rows whose key is null or missing from ``mix`` are left out; rows that share a key share its draws.
+    """
+    draws = mix.dropDuplicates([key]).select(key, F.explode("draws.position").alias("__position"))
+    return docs.join(draws, key).sortWithinPartitions("__position").select(docs.columns)

@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.llm import mixture, packing, shards, token_files, url_rules
+from quotelake.llm import (
+    licences,
+    mixture,
+    near_copies,
+    packing,
+    quality,
+    shards,
+    token_counts,
+    token_files,
+    url_rules,
+    vectors,
+)
 from quotelake.llm.encoding import tokenizer_path
 from quotelake.session import work_folder
 from quotelake.sources.tables import load
@@ -57,3 +68,31 @@ def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
     read = token_files.read_token_files(files)
     tokens = F.floor(F.octet_length("ids") / 4).cast("long")
     return read.select(F.col("key").alias("doc_id"), "start", tokens.alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Text statistics of every document, and whether the quality rules keep it."""
+    docs = load(spark, folder, "documents")
+    judged = quality.judged(docs, quality.fit_labelled(docs, load(spark, folder, "labels")))
+    return judged.drop("score")
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is longer than a context of 4,096 tokens."""
+    counts = token_counts.counted(load(spark, folder, "documents"), tokenizer_path("piece_bpe_32k.model"))
+    return counts.withColumn("over_limit", F.col("n_tokens") > 4096)
+
+
+def document_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that every document states, line by line or as a whole."""
+    return licences.found(load(spark, folder, "documents"))
+
+
+def near_equal_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """How many near-equal vectors every embedding has, and its group of them."""
+    return vectors.linked(load(spark, folder, "embeddings"))
+
+
+def near_copy_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its class of near copies, named by the smallest id in it."""
+    return near_copies.classes(load(spark, folder, "documents"))
