@@ -114,7 +114,8 @@ def fit(docs: DataFrame, trusted: str, text: str = "text") -> np.ndarray:
 def fit_labelled(docs: DataFrame, labels: DataFrame) -> np.ndarray:
     """The ratios for ``docs``, trusting those that ``labels`` calls good (``quality`` 1) and not toxic."""
     good = labels.where("quality = 1 AND toxic = 0").select("doc_id", F.lit(True).alias("trusted")).distinct()
-    return fit(docs.select("doc_id", "text").join(good, "doc_id", "left"), "trusted")
+    # One plan for any number of labels, so its cost follows the input.
+    return fit(docs.select("doc_id", "text").join(good.hint("merge"), "doc_id", "left"), "trusted")
 
 
 def _judge(texts: pa.Array, ratios: np.ndarray, threshold: float) -> dict[str, np.ndarray]:
