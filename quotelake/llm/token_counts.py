@@ -90,7 +90,12 @@ def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             words.append(coded.dictionary)
             done += len(coded.dictionary)
         joined = pa.concat_arrays(words).dictionary_encode()
-        pairs = joined.indices.to_numpy().astype(np.int64)[np.concatenate(codes)] * len(texts) + np.concatenate(owner)
+        # Sorted neighbours share their beginnings, which the shuffle's compression makes use of.
+        order = pc.sort_indices(joined.dictionary).to_numpy()
+        rank = np.empty(len(order), np.int64)
+        rank[order] = np.arange(len(order))
+        parts = joined.dictionary.take(pa.array(order))
+        pairs = rank[joined.indices.to_numpy()][np.concatenate(codes)] * len(texts) + np.concatenate(owner)
         pairs, times = np.unique(pairs, return_counts=True)
         entries = -(-times // _MOST_TIMES)  # a count too large for a byte takes several entries
         last = np.cumsum(entries) - 1
@@ -99,12 +104,12 @@ def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = np.repeat(pairs, entries)
         packed = np.empty(len(pairs), [("document", "<u2"), ("times", "u1")])
         packed["document"], packed["times"] = pairs % len(texts), counts
-        ends = np.searchsorted(pairs // len(texts), np.arange(len(joined.dictionary)), "right") * packed.itemsize
+        ends = np.searchsorted(pairs // len(texts), np.arange(len(parts)), "right") * packed.itemsize
         owners = _lists(packed.tobytes(), ends)
         for start in range(0, len(owners), 50_000):
             some = owners.slice(start, 50_000)
             yield pa.RecordBatch.from_arrays(
-                [joined.dictionary.slice(start, 50_000), pa.array(np.full(len(some), block)), some,
+                [parts.slice(start, 50_000), pa.array(np.full(len(some), block)), some,
                  pa.nulls(len(some), schema.field("documents").type)], schema=schema)
 
 
@@ -122,7 +127,7 @@ def _products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ends = np.append(first[1:], len(place))
         owners = (place & 0xFFFF).astype("<u2").tobytes()
         return pa.RecordBatch.from_arrays(
-            [pa.array(blocks), _lists(owners, ends * 2), _lists(tokens.astype("<i8").tobytes(), ends * 8),
+            [pa.array(blocks), _lists(owners, ends * 2), _lists(tokens.astype("<u4").tobytes(), ends * 4),
              pa.nulls(len(blocks), schema.field("documents").type)], schema=schema)
 
     for batch in batches:
@@ -150,7 +155,7 @@ def _totals(rows: pa.Table) -> pa.Table:
     tokens = np.zeros(len(documents), np.int64)
     for owners, some in zip(rows["owners"].to_pylist(), rows["tokens"].to_pylist()):
         if owners:
-            tokens[np.frombuffer(owners, "<u2")] += np.frombuffer(some, "<i8")
+            tokens[np.frombuffer(owners, "<u2")] += np.frombuffer(some, "<u4")
     keys, sizes = documents.flatten()
     return pa.table([keys, sizes, pa.array(tokens)], ["key", "n_bytes", "n_tokens"])
 
