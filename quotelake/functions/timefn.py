@@ -68,6 +68,11 @@ def ntz_hours_between(start: Column, end: Column) -> Column:
     return F.floor((ntz_to_epoch(end) - ntz_to_epoch(start)) / F.lit(3600)).cast("long")
 
 
+def seconds_since(stamp: Column, ts: Column) -> Column:
+    """Seconds from epoch ``stamp`` to instant ``ts``; the greatest long where they exceed it."""
+    return F.when(stamp.isNotNull(), F.coalesce(F.try_subtract(F.unix_seconds(ts), stamp), F.lit(2**63 - 1)))
+
+
 def instant_hour(ts: Column) -> Column:
     """A zoned timestamp (an instant) rounded down to its UTC hour, still zoned."""
     micros = F.unix_micros(ts)

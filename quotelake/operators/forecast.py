@@ -61,8 +61,13 @@ def lagged(series: DataFrame) -> DataFrame:
 
 
 def forecast(gold: DataFrame, holdout: float = 0.2) -> DataFrame:
-    """Train one model per asset and forecast the hour after the last Gold hour."""
+    """Train one model per asset and forecast the hour after the asset's last hour with a mean.
+
+    Every asset gives a row. Errors and forecast are null where too few hours follow each other
+    to train and test a model; the forecast alone is null where a gap lies just before its hour.
+    """
     spark = gold.sparkSession
+    series = price_series(gold).where(is_finite(F.col("avg_price")))
     frame = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(lagged(price_series(gold)))
     frame = materialize(frame)
     rows = []
@@ -73,19 +78,22 @@ def forecast(gold: DataFrame, holdout: float = 0.2) -> DataFrame:
         bounds = known.agg(
             F.percentile_approx(seconds, 1 - holdout).alias("cut"), F.count(F.lit(1)).alias("n")
         ).first()
-        if not bounds or not bounds["n"] or bounds["n"] < 10:
-            continue
         cut = seconds > F.lit(bounds["cut"])
         train, test = known.where(~cut), known.where(cut)
+        following = series.where(F.col("asset") == asset).agg(F.max("trend_hour").alias("h"))
+        following = following.select(ntz_plus_hours(F.col("h"), 1).alias("h")).first()["h"]
+        if not bounds["n"] or test.isEmpty():
+            rows.append((asset, bounds["n"], 0, None, None, following, None))
+            continue
         model = LinearRegression(featuresCol="features", labelCol="label").fit(train)
         scored = model.transform(test)
         ev = RegressionEvaluator(labelCol="label", metricName="rmse")
         rmse = ev.evaluate(scored, {ev.predictionCol: "prediction"})
         naive = ev.evaluate(test.withColumn("naive", F.col("lag1")), {ev.predictionCol: "naive"})
         ahead = model.transform(data.where(F.col("label").isNull()))
-        nxt = ahead.orderBy(F.col("trend_hour").desc()).first()
+        nxt = ahead.where(F.col("trend_hour") == F.lit(following)).first()
         rows.append(
             (asset, train.count(), test.count(), float(rmse), float(naive),
-             nxt["trend_hour"] if nxt else None, float(nxt["prediction"]) if nxt else None)
+             following, float(nxt["prediction"]) if nxt else None)
         )
     return spark.createDataFrame(rows, OUTPUT)

@@ -67,26 +67,6 @@ def latest_hour_bronze(bronze: DataFrame) -> DataFrame:
     return bronze.where((ts >= F.lit(start)) & (ts < F.lit(start + 3600)))
 
 
-def gold_sample(bronze: DataFrame, n: int, probe_rows: int = 10_000) -> DataFrame:
-    """Any ``n`` whole Gold rows, without aggregating the whole lake.
-
-    The hours of the first ``probe_rows`` usable Bronze rows read are collected (a limit
-    stops the scan early); ``n`` of them are aggregated in full, selected by epoch ranges
-    that reach the Parquet scan. When the probe sees fewer than ``n`` hours, the whole
-    Gold is built and limited instead.
-    """
-    ts = F.col("extraction_timestamp")
-    probe = bronze.where(usable_epoch(ts)).select(floor_epoch(ts, 3600).alias("h")).limit(probe_rows)
-    hours = [r["h"] for r in probe.distinct().limit(n).collect()]
-    if len(hours) < n:
-        return gold(silver(bronze)).limit(n)
-    cond = None
-    for h in hours:
-        one = (ts >= F.lit(h)) & (ts < F.lit(h + 3600))
-        cond = one if cond is None else cond | one
-    return gold(silver(bronze.where(cond)))
-
-
 def silver_decimal(bronze: DataFrame) -> DataFrame:
     """Silver with prices as ``decimal(18,2)``; NaN and infinities become null."""
     s = silver(bronze)

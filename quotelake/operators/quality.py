@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.jsonfn import metrics_member_names
 from quotelake.functions.money import is_finite
-from quotelake.functions.timefn import epoch_hour, hour_grid, instant_hour, ntz_to_epoch
+from quotelake.functions.timefn import epoch_hour, hour_grid, instant_hour, ntz_to_epoch, seconds_since
 from quotelake.operators.envelopes import decode_messages
 from quotelake.operators.joins import broadcast_if_small
 from quotelake.spec import ASSETS
@@ -127,7 +127,7 @@ def duplicate_bodies(messages: DataFrame) -> DataFrame:
 def late_messages(messages: DataFrame, max_lag_seconds: int = 3600) -> DataFrame:
     """Messages that reached the topic more than ``max_lag_seconds`` after being stamped."""
     decoded = decode_messages(messages)
-    lag = F.unix_seconds(F.col("timestamp")) - F.col("d.ingested_at")
+    lag = seconds_since(F.col("d.ingested_at"), F.col("timestamp"))
     return decoded.select(
         "topic", "partition", "offset", "key",
         F.col("d.ingested_at").alias("ingested_at"),

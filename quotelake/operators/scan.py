@@ -40,10 +40,11 @@ def block_scan(
     ``summarize(block)`` condenses a sorted block into a JSON-serialisable summary;
     ``combine(state, summary)`` gives the state after a block from the state before it
     (``None`` before the first block); ``scan(block, state)`` returns the output rows of a
-    sorted block given its entering state.
+    sorted block given its entering state. The blocks hold ``time_col`` in epoch seconds.
     """
-    block = floor_epoch(ntz_to_epoch(F.col(time_col)), block_seconds)
-    blocked = materialize(df.withColumn("__block", block))
+    # Whole seconds, as pandas times end in the year 2262.
+    timed = df.withColumn(time_col, ntz_to_epoch(F.col(time_col)))
+    blocked = materialize(timed.withColumn("__block", floor_epoch(F.col(time_col), block_seconds)))
 
     def _summaries(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(time_col, kind="stable")

@@ -14,7 +14,7 @@ from quotelake import session
 from quotelake.operators import envelopes, forecast, layers, producers, quality, responses, serving, stats
 from quotelake.plans import pipelines, warehouse
 from quotelake.sources import lake
-from quotelake.sources.tables import load, spread
+from quotelake.sources.tables import load
 
 QUARANTINE_SCHEMA = "topic string, partition int, offset long, reason string, value binary"
 
@@ -36,11 +36,11 @@ def _gold(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _messages(spark: SparkSession, folder: str) -> DataFrame:
-    return spread(load(spark, folder, "feed_messages"))
+    return load(spark, folder, "feed_messages")
 
 
 def _responses(spark: SparkSession, folder: str) -> DataFrame:
-    return spread(load(spark, folder, "api_responses"))
+    return load(spark, folder, "api_responses")
 
 
 # -- Bronze, Silver, Gold ----------------------------------------------------------------
@@ -137,8 +137,8 @@ def silver_preview(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gold_preview(spark: SparkSession, folder: str) -> DataFrame:
-    """Any five Gold rows, aggregating only the hours they belong to."""
-    return layers.gold_sample(_bronze(spark, folder), 5)
+    """Any five Gold rows. Dashboards pass the stored Gold table to ``serving.preview`` instead."""
+    return serving.preview(gold_hourly_trends(spark, folder), 5)
 
 
 def mart_has_data(spark: SparkSession, folder: str) -> DataFrame:

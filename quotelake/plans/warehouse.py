@@ -17,7 +17,7 @@ from quotelake.operators.joins import broadcast_if_small
 from quotelake.operators.layers import gold, silver
 from quotelake.sources import lake
 from quotelake.functions.money import cent_mean, cent_mean_parts
-from quotelake.spec import ASSETS, BRONZE_COLUMNS, GOLD_COLUMNS
+from quotelake.spec import ASSETS, BRONZE_COLUMNS, GOLD_COLUMNS, GOLD_SCHEMA
 from quotelake.streaming.upsert import upsert_partitions
 
 
@@ -58,11 +58,11 @@ def refresh(spark: SparkSession, bronze_path: str, gold_root: str, view: str = "
 
 def read_gold(spark: SparkSession, gold_root: str) -> DataFrame:
     """The current Gold table."""
-    return lake.read_table(spark, gold_root).select(*GOLD_COLUMNS)
+    return lake.read_table(spark, gold_root, GOLD_SCHEMA).select(*GOLD_COLUMNS)
 
 
 def publish_gold_view(
-    spark: SparkSession, gold_root: str, name: str = "fct_hourly_market_trends"
+    spark: SparkSession, gold_root: str, name: str = "gold"
 ) -> DataFrame:
     """Name the current Gold version as temporary view ``name``, for SQL readers."""
     df = read_gold(spark, gold_root)

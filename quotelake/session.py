@@ -13,12 +13,15 @@ _CHECKPOINT_KEY = "spark.checkpoint.dir"
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
-    The cluster names it in ``spark.checkpoint.dir``; only when the session has no
-    checkpoint folder (a local session, a test) is a fresh local one created and set.
+    The cluster names it in ``spark.checkpoint.dir``; only a local session without one gets a
+    fresh local folder. On a cluster executors would not see each other's files there, so a
+    missing setting is an error.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or sc.getConf().get(_CHECKPOINT_KEY, None)
     if not root:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError(f"set {_CHECKPOINT_KEY} to a folder that all executors share")
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="quotelake-"))
         root = sc.getCheckpointDir()
     return root.rstrip("/")

@@ -12,17 +12,3 @@ def table_path(folder: str, name: str) -> str:
 def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read table ``name`` from ``folder``; Spark prunes columns and pushes filters down."""
     return spark.read.parquet(table_path(folder, name))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """``df`` spread over all cores when its scan yields fewer splits than there are cores.
-
-    For inputs whose per-row work is CPU-bound (decoding message text). A Parquet row
-    group cannot be split, so a small table written as one row group is read by a single
-    task; a round-robin repartition then lets every core decode. A large lake already
-    has many more splits than cores and is returned unchanged, with no shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

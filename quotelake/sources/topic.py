@@ -39,6 +39,8 @@ def kafka_source_options(
         opts["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
     if starting_timestamp_ms is not None:
         opts["startingTimestamp"] = str(starting_timestamp_ms)
+        # A partition with nothing since then starts at its end instead of failing the query.
+        opts["startingOffsetsByTimestampStrategy"] = "latest"
         opts.pop("startingOffsets")
     return opts
 

@@ -24,7 +24,7 @@ def upsert_partitions(changes: DataFrame, path: str, keys: list[str], day_col: s
     if lake.exists(spark, path):
         days = changes.select(day_col).distinct()
         touched = broadcast_if_small(days, materialized=True)
-        current = spark.read.parquet(path).join(touched, day_col, "left_semi")
+        current = spark.read.schema(changes.schema).parquet(path).join(touched, day_col, "left_semi")
         changed = changes.select(*[F.col(k).alias(f"__{k}") for k in keys])
         same = [current[k].eqNullSafe(changed[f"__{k}"]) for k in keys]
         cond = same[0]

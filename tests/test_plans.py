@@ -61,16 +61,6 @@ def test_report_periods_reach_the_scan(spark):
     assert "LessThan(extraction_timestamp,1711584000)" in plan or "LessThan(e" in plan
 
 
-def test_spread_only_splits_inputs_with_too_few_splits(spark):
-    from quotelake.sources.tables import spread
-
-    cores = spark.sparkContext.defaultParallelism
-    few = spark.range(100).coalesce(1)
-    many = spark.range(100).repartition(cores * 2)
-    assert spread(few).rdd.getNumPartitions() == cores
-    assert spread(many) is many
-
-
 def test_revision_diff_scans_each_load_once(spark):
     plan = _plan(reports.late_revision_diff(spark, data_dir("sf0.01")))
     assert plan.count("FileScan parquet") == 2

@@ -78,16 +78,3 @@ def test_scorecard_of_an_empty_lake_has_no_row(spark):
     bronze = spark.createDataFrame([(None, 1.0, 2.0, 3.0)], schema)
     newest = layers.latest_hour_bronze(bronze)
     assert serving.scorecard(layers.gold(layers.silver(newest))).count() == 0
-
-
-def test_gold_sample_rows_are_whole_gold_rows(spark):
-    from quotelake.operators import layers
-    from quotelake.sources.tables import load
-
-    for folder in ("odd", "sf0.001"):
-        bronze = load(spark, data_dir(folder), "bronze_ticks")
-        gold = {r["trend_hour"]: r for r in layers.gold(layers.silver(bronze)).collect()}
-        for probe in (1, 10_000):
-            sample = layers.gold_sample(bronze, 5, probe_rows=probe).collect()
-            assert len(sample) == min(5, len(gold)) and len({r["trend_hour"] for r in sample}) == len(sample)
-            assert all(str(gold[r["trend_hour"]]) == str(r) for r in sample)
