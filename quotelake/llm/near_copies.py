@@ -161,4 +161,5 @@ def distinct_documents(docs: DataFrame, key: str = "doc_id", text: str = "text")
     Rows with a null key stay.
     """
     copies = classes(docs, key, text).where(F.col(key) != F.col("class_id")).select(key)
-    return docs.join(copies, key, "left_anti").select(docs.columns)
+    # One plan for any number of copies, so its cost follows the input.
+    return docs.join(copies.hint("merge"), key, "left_anti").select(docs.columns)
