@@ -96,6 +96,7 @@ def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rank[order] = np.arange(len(order))
         parts = joined.dictionary.take(pa.array(order))
         pairs = rank[joined.indices.to_numpy()][np.concatenate(codes)] * len(texts) + np.concatenate(owner)
+        del owner, codes, words, joined  # room for the sort
         pairs, times = np.unique(pairs, return_counts=True)
         entries = -(-times // _MOST_TIMES)  # a count too large for a byte takes several entries
         last = np.cumsum(entries) - 1
