@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.money import cent_means, round_cents
 from quotelake.functions.timefn import (
+    MAX_EPOCH_SECONDS,
+    MIN_EPOCH_SECONDS,
     epoch_date,
     epoch_hour,
-    epoch_to_ntz,
     floor_epoch,
     ntz_to_epoch,
     usable_epoch,
@@ -19,6 +20,14 @@ from quotelake.functions.timefn import (
 from quotelake.spec import ASSETS
 
 
+# Silver in SQL, as a stored view needs it: the Bronze rows with a usable time, and their columns.
+SILVER_ROWS = f"extraction_timestamp BETWEEN {MIN_EPOCH_SECONDS} AND {MAX_EPOCH_SECONDS}"
+SILVER_COLUMNS = (
+    "timestampadd(SECOND, extraction_timestamp, TIMESTAMP_NTZ '1970-01-01 00:00:00') AS extracted_at",
+    *[f"round({a}_price * 100, 0) / 100 AS {a}_usd" for a in ASSETS],
+)
+
+
 def utc_seconds(wall_clock: str) -> int:
     """Epoch seconds of a UTC wall-clock time such as ``2024-03-01 00:00:00``."""
     return int(datetime.fromisoformat(wall_clock).replace(tzinfo=timezone.utc).timestamp())
@@ -32,12 +41,7 @@ def silver(bronze: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     The filter is a plain predicate on a Bronze column, so it reaches the Parquet scan.
     ``keep`` names further columns carried along in front.
     """
-    ts = F.col("extraction_timestamp")
-    return bronze.where(usable_epoch(ts)).select(
-        *keep,
-        epoch_to_ntz(ts).alias("extracted_at"),
-        *[round_cents(F.col(f"{a}_price")).alias(f"{a}_usd") for a in ASSETS],
-    )
+    return bronze.where(SILVER_ROWS).selectExpr(*keep, *SILVER_COLUMNS)
 
 
 def bronze_between(bronze: DataFrame, start: str, end: str) -> DataFrame:

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotelake.functions.jsonfn import metrics_member_names
 from quotelake.functions.money import is_finite
-from quotelake.functions.timefn import epoch_hour, hour_grid, instant_hour, ntz_to_epoch, seconds_since
+from quotelake.functions.timefn import epoch_hour, floor_epoch, hour_grid, instant_hour, ntz_to_epoch, seconds_since
 from quotelake.operators.envelopes import decode_messages
-from quotelake.operators.joins import broadcast_if_small
+from quotelake.operators.joins import broadcast_if_small, materialize
+from quotelake.operators.scan import BLOCK_SECONDS
 from quotelake.spec import ASSETS
 
 
@@ -60,6 +61,35 @@ def dense_series(spark: SparkSession, gold: DataFrame, start: str, end: str) ->
     )
 
 
+def filled_series(spark: SparkSession, gold: DataFrame, start: str, end: str) -> DataFrame:
+    """Gold over a period with every hour present and each missing mean carried forward.
+
+    A mean that is null, NaN or infinite takes the asset's last finite one, however old and also from
+    before ``start``. The carry runs inside blocks of 30 days; what enters a block comes from one
+    row per earlier block, so no task holds the whole history.
+    """
+    lo, hi = F.lit(start).cast("timestamp_ntz"), F.lit(end).cast("timestamp_ntz")
+    means = [f"avg_{a}_price" for a in ASSETS]
+    finite = gold.where(F.col("trend_hour") < hi).select(
+        "trend_hour", "total_heartbeat_ticks_received", *[F.when(is_finite(F.col(m)), F.col(m)).alias(m) for m in means]
+    )
+    hours = finite.join(hour_grid(spark, start, end), "trend_hour", "full")
+    rows = materialize(hours.withColumn("__block", floor_epoch(ntz_to_epoch(F.col("trend_hour")), BLOCK_SECONDS)))
+    ends = rows.groupBy("__block").agg(
+        *[F.max_by(m, F.when(F.col(m).isNotNull(), F.col("trend_hour"))).alias(f"__{m}") for m in means]
+    )
+    earlier = Window.orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
+    entering = ends.select("__block", *[F.last(f"__{m}", True).over(earlier).alias(f"__{m}") for m in means])
+    so_far = Window.partitionBy("__block").orderBy("trend_hour").rowsBetween(Window.unboundedPreceding, 0)
+    # At most one row per 30 days of calendar time.
+    filled = rows.join(F.broadcast(entering), "__block").select(
+        "trend_hour",
+        *[F.coalesce(F.last(m, True).over(so_far), F.col(f"__{m}")).alias(m) for m in means],
+        F.coalesce("total_heartbeat_ticks_received", F.lit(0).cast("long")).alias("total_heartbeat_ticks_received"),
+    )
+    return filled.where(F.col("trend_hour") >= lo)
+
+
 def price_spikes(silver_df: DataFrame, gold: DataFrame, threshold: float = 0.05) -> DataFrame:
     """Ticks whose finite price is more than ``threshold`` (relative) from its hour's mean.
 

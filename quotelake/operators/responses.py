@@ -43,6 +43,30 @@ def wrap(responses: DataFrame, at: str | None = "polled_at") -> DataFrame:
     )
 
 
+def delivery_audit(responses: DataFrame, messages: DataFrame) -> DataFrame:
+    """Each response with how many topic messages name it, the first one's broker time and the delay.
+
+    ``publishable`` tells whether the body is one JSON value. A publishable response without
+    messages was lost, or its message does not name it. Messages are counted per poll before the join.
+    """
+    sent = messages.where(F.col("poll_id").isNotNull()).groupBy(F.col("poll_id").alias("response_id")).agg(
+        F.count(F.lit(1)).alias("messages"), F.min("timestamp").alias("first_published")
+    )
+    polls = json_text_flag(responses, "body", "publishable").select(
+        "response_id", "poller_id", "polled_at", F.coalesce("publishable", F.lit(False)).alias("publishable")
+    )
+    return polls.join(sent, "response_id", "left").select(
+        "response_id", "poller_id", "publishable", F.coalesce("messages", F.lit(0).cast("long")).alias("messages"),
+        "first_published", (F.unix_micros("first_published") - F.unix_micros("polled_at")).alias("latency_us"),
+    )
+
+
+def unclaimed_messages(responses: DataFrame, messages: DataFrame) -> DataFrame:
+    """The topic messages that name no poll, or one without a response."""
+    polls = responses.select(F.col("response_id").alias("poll_id"))
+    return messages.join(polls, "poll_id", "left_anti").select(messages.columns)
+
+
 def status_hourly(responses: DataFrame) -> DataFrame:
     """Responses and distinct pollers per UTC hour and HTTP status."""
     return (

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,17 +48,8 @@ def triage(messages: DataFrame, quarantine_path: str, bronze_path: str) -> None:
     """Validate a batch of messages: bad ones, with their reason, are appended to the
     quarantine table and only valid ones are appended to Bronze.
 
-    Messages are decoded once; the classification is persisted (memory, then disk) for
-    the two writes and released afterwards.
+    Each write decodes the messages itself, which costs less than storing their bodies in between.
     """
-    classified = classify(messages).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        quarantined(classified).write.mode("append").parquet(quarantine_path)
-        valid_bronze(classified).write.mode("append").parquet(bronze_path)
-    finally:
-        classified.unpersist()
-
-
-def published_ticks(envelopes: DataFrame) -> DataFrame:
-    """Envelopes as topic messages without key, for decoding."""
-    return envelopes.select(F.lit(None).cast("binary").alias("key"), "value")
+    classified = classify(messages)
+    quarantined(classified).write.mode("append").parquet(quarantine_path)
+    valid_bronze(classified).write.mode("append").parquet(bronze_path)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quotelake import session
 from quotelake.operators import envelopes, forecast, layers, producers, quality, responses, serving, stats
 from quotelake.plans import pipelines, warehouse
-from quotelake.sources import lake
+from quotelake.sources import lake, topic
 from quotelake.sources.tables import load
 
 QUARANTINE_SCHEMA = "topic string, partition int, offset long, reason string, value binary"
@@ -167,6 +167,13 @@ def dense_hourly_series(spark: SparkSession, folder: str) -> DataFrame:
     return quality.dense_series(spark, gold, PERIOD_START, PERIOD_END)
 
 
+def gold_hourly_gaps_filled(
+    spark: SparkSession, folder: str, start: str = PERIOD_START, end: str = PERIOD_END
+) -> DataFrame:
+    """Every hour of a period, with missing means carried forward, for charts that must not break."""
+    return quality.filled_series(spark, _gold(spark, folder), start, end)
+
+
 def price_spike_ticks(spark: SparkSession, folder: str) -> DataFrame:
     silver_df = _silver(spark, folder)
     return quality.price_spikes(silver_df, layers.gold(silver_df))
@@ -288,10 +295,15 @@ def publish_quote_envelopes(spark: SparkSession, folder: str) -> DataFrame:
     """
     wrapped = responses.wrap(_responses(spark, folder))
     path = session.work_folder(spark, "published")
-    wrapped.write.parquet(path)
+    topic.as_messages(wrapped, "market_quotes", ("response_id", "ingested_at")).write.parquet(path)
     return spark.read.schema("response_id long, ingested_at long, value binary").parquet(path)
 
 
+def publish_delivery_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Each poll with the messages that carry it, to find lost polls and slow publishing."""
+    return responses.delivery_audit(_responses(spark, folder), load(spark, folder, "traced_messages"))
+
+
 def response_status_hourly(spark: SparkSession, folder: str) -> DataFrame:
     return responses.status_hourly(_responses(spark, folder))
 

@@ -14,23 +14,27 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.timefn import epoch_date, epoch_hour, ntz_to_epoch
 from quotelake.operators.joins import broadcast_if_small
-from quotelake.operators.layers import gold, silver
+from quotelake.operators.layers import SILVER_COLUMNS, SILVER_ROWS, gold, silver
 from quotelake.sources import lake
 from quotelake.functions.money import cent_mean, cent_mean_parts
 from quotelake.spec import ASSETS, BRONZE_COLUMNS, GOLD_COLUMNS, GOLD_SCHEMA
-from quotelake.streaming.upsert import upsert_partitions
 
 
 def publish_silver_view(spark: SparkSession, bronze_path: str, name: str = "silver") -> DataFrame:
     """Publish Silver over the current Bronze files as temporary view ``name``.
 
-    Bronze is listed afresh (and cached listings of the path dropped) on every call, so
-    the view never serves a stale file list.
+    The view is kept as SQL text over the folder, which is listed again each time the view is
+    read, so it also sees files that land later. A folder without any file gives a fixed empty view.
     """
-    spark.catalog.refreshByPath(bronze_path)
-    view = silver(lake.read_bronze(spark, bronze_path))
-    view.createOrReplaceTempView(name)
-    return view
+    bronze = lake.read_bronze(spark, bronze_path)
+    if not bronze.inputFiles():
+        silver(bronze).createOrReplaceTempView(name)
+    else:
+        columns = ", ".join(SILVER_COLUMNS)
+        spark.sql(
+            f"CREATE OR REPLACE TEMPORARY VIEW `{name}` AS SELECT {columns} FROM parquet.`{bronze_path}` WHERE {SILVER_ROWS}"
+        )
+    return spark.table(f"`{name}`")
 
 
 def _by_day(gold_df: DataFrame) -> DataFrame:
@@ -58,7 +62,7 @@ def refresh(spark: SparkSession, bronze_path: str, gold_root: str, view: str = "
 
 def read_gold(spark: SparkSession, gold_root: str) -> DataFrame:
     """The current Gold table."""
-    return lake.read_table(spark, gold_root, GOLD_SCHEMA).select(*GOLD_COLUMNS)
+    return lake.read_latest(spark, gold_root, ["trend_hour"], GOLD_SCHEMA)
 
 
 def publish_gold_view(
@@ -72,7 +76,7 @@ def publish_gold_view(
 
 @dataclass
 class MergeResult:
-    """Outcome of :func:`late_merge`: the new Gold folder and the hours it recomputed."""
+    """Outcome of :func:`late_merge`: the folder of changed Gold rows and the hours it recomputed."""
 
     gold_path: str
     touched_hours: DataFrame
@@ -85,8 +89,8 @@ def late_merge(
 
     ``all_bronze`` is the lake including the new load. Touched hours are the hours of the
     new load's Silver rows; only the lake's Silver rows of those hours are aggregated
-    again, and they replace (or add) exactly those Gold rows. In storage, only the day
-    partitions holding touched hours are rewritten, in place in the current version.
+    again, and they replace (or add) exactly those Gold rows. They are stored as changes
+    beside the current version, so no other row is rewritten.
     Running the same merge again recomputes the same rows, so it is safe to repeat.
     """
     hour = epoch_hour(ntz_to_epoch(F.col("extracted_at")))
@@ -104,9 +108,7 @@ def late_merge(
     affected = silver(all_bronze).withColumn("__hour", hour).join(
         touched_b.withColumnRenamed("trend_hour", "__hour"), "__hour", "left_semi"
     ).drop("__hour")
-    recomputed = _by_day(gold(affected)).select(*GOLD_COLUMNS, "trend_date")
-    path = lake.current_path(spark, gold_root)
-    upsert_partitions(recomputed, path, ["trend_hour"], "trend_date")
+    path = lake.append_changes(spark, gold(affected).select(*GOLD_COLUMNS), gold_root)
     return MergeResult(path, touched)
 
 
@@ -157,21 +159,3 @@ def _changed(side_by_side: DataFrame) -> DataFrame:
         "trend_hour", "change", "ticks_before", "ticks_after",
         *[c for x in ASSETS for c in (f"{x}_before", f"{x}_after")],
     )
-
-
-def revision_diff(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Gold hours that a later build created (``new``) or changed (``revised``).
-
-    Nulls equal nulls and NaN equals NaN. One shuffle join on the hour, both sides hourly.
-    """
-    b = before.select(
-        "trend_hour",
-        F.col("total_heartbeat_ticks_received").alias("ticks_before"),
-        *[F.col(f"avg_{a}_price").alias(f"{a}_before") for a in ASSETS],
-    )
-    a = after.select(
-        "trend_hour",
-        F.col("total_heartbeat_ticks_received").alias("ticks_after"),
-        *[F.col(f"avg_{x}_price").alias(f"{x}_after") for x in ASSETS],
-    )
-    return _changed(a.join(b, "trend_hour", "left"))

@@ -7,19 +7,24 @@
   A new version is written completely, and Spark's job commit writes its ``_SUCCESS``
   marker last; readers take the greatest committed version. Readers therefore see the
   old or the new table, never a mix, and a failed write leaves no visible trace.
+* Changed rows of such a table are appended as folders ``c=<n>``, numbered along with the
+  versions. :func:`read_latest` takes each key's newest committed row, so an upsert rewrites
+  nothing, and one that broke off is neither read nor in the way of its repetition.
+* Old folders are kept, as readers may still use them; expire them with the storage's own rules.
 """
 
 from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quotelake.functions.timefn import epoch_date
 from quotelake.spec import BRONZE_COLUMNS, BRONZE_SCHEMA
 
-_VERSION = re.compile(r"^v=(\d+)$")
+_NUMBERED = re.compile(r"/[vc]=(\d+)(?:/_SUCCESS)?$")
 
 
 def lake_options(
@@ -85,23 +90,21 @@ def read_bronze_date(spark: SparkSession, path: str, date: str) -> DataFrame:
 # -- versioned tables -----------------------------------------------------------------
 
 
-def _version_folders(spark: SparkSession, root: str) -> list[tuple[int, bool]]:
-    """(version, committed) for every ``v=<n>`` folder under ``root``."""
-    fs, p = _fs(spark, root)
-    if not fs.exists(p):
-        return []
-    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    found = []
-    for status in fs.listStatus(p):
-        m = _VERSION.match(status.getPath().getName())
-        if m:
-            found.append((int(m.group(1)), bool(fs.exists(hadoop_path(status.getPath(), "_SUCCESS")))))
-    return found
+def _numbers(spark: SparkSession, root: str, kind: str) -> list[int]:
+    """Numbers of the paths ``<kind>=<n>`` under ``root``, ascending, from one listing."""
+    fs, pattern = _fs(spark, f"{root.rstrip('/')}/{kind}")
+    found = (_NUMBERED.search(s.getPath().toString()) for s in fs.globStatus(pattern) or [])
+    return sorted(int(m.group(1)) for m in found if m)
 
 
 def versions(spark: SparkSession, root: str) -> list[int]:
     """Committed version numbers under ``root``, ascending."""
-    return sorted(v for v, committed in _version_folders(spark, root) if committed)
+    return _numbers(spark, root, "v=*/_SUCCESS")
+
+
+def _next_number(spark: SparkSession, root: str) -> int:
+    """A number past every folder under ``root``, those of failed writes included."""
+    return max(_numbers(spark, root, "[vc]=*"), default=0) + 1
 
 
 def current_path(spark: SparkSession, root: str) -> str | None:
@@ -118,8 +121,7 @@ def publish(spark: SparkSession, df: DataFrame, root: str, partition_by: list[st
     every existing version folder, so a write that failed earlier (a folder without its
     commit marker) is neither reused nor ever read.
     """
-    taken = [v for v, _committed in _version_folders(spark, root)]
-    target = f"{root.rstrip('/')}/v={max(taken, default=0) + 1}"
+    target = f"{root.rstrip('/')}/v={_next_number(spark, root)}"
     out = df.coalesce(files) if files else df
     writer = out.write.mode("errorifexists")
     if partition_by:
@@ -137,6 +139,41 @@ def read_table(spark: SparkSession, root: str, schema=None) -> DataFrame:
     return reader.parquet(path)
 
 
+def append_changes(spark: SparkSession, rows: DataFrame, root: str) -> str:
+    """Add ``rows`` to the table at ``root``, each in place of the row with its key; returns their folder.
+
+    A table has one writer at a time.
+    """
+    target = f"{root.rstrip('/')}/c={_next_number(spark, root)}"
+    rows.write.mode("errorifexists").parquet(target)
+    return target
+
+
+def read_latest(spark: SparkSession, root: str, keys: list[str], schema: StructType) -> DataFrame:
+    """The newest committed version of the table at ``root`` with all later changes; null keys are equal."""
+    root = root.rstrip("/")
+    base = versions(spark, root)[-1:]
+    changes = [n for n in _numbers(spark, root, "c=*/_SUCCESS") if n > max(base, default=0)]
+    if not base and not changes:
+        raise FileNotFoundError(f"nothing committed under {root}")
+    names, reader = schema.fieldNames(), spark.read.schema(schema)
+    if not changes:
+        return read_table(spark, root, schema).select(names)
+    rows = reader.option("basePath", root).parquet(*[f"{root}/c={n}" for n in changes]).select(*names, "c")
+    for n in base:
+        rows = rows.unionByName(spark.read.schema(schema).parquet(f"{root}/v={n}").select(*names, F.lit(n).alias("c")))
+    newest = Window.partitionBy(*keys).orderBy(F.desc("c"))
+    return rows.withColumn("__nth", F.row_number().over(newest)).where("__nth = 1").select(names)
+
+
+def fold_changes(spark: SparkSession, root: str, keys: list[str], schema: StructType) -> str:
+    """Publish the table with its changes as a new version, so that readers open fewer folders.
+
+    Run it while nothing writes to the table, such as between two runs of a stream.
+    """
+    return publish(spark, read_latest(spark, root, keys, schema), root)
+
+
 def compact(spark: SparkSession, source: str, root: str, target_bytes: int = 128 * 1024 * 1024) -> str:
     """Rewrite the Parquet files of ``source`` as about ``target_bytes``-sized files.
 

@@ -80,13 +80,11 @@ def read_archive(
     return reader.parquet(path)
 
 
-def append_archive(messages: DataFrame, path: str) -> None:
-    """Append messages to a topic archive folder."""
-    messages.select(*TOPIC_COLUMNS).write.mode("append").parquet(path)
+def as_messages(values: DataFrame, topic: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Keyless messages of one topic from a DataFrame of encoded ``value`` bytes.
 
-
-def as_messages(values: DataFrame, topic: str) -> DataFrame:
-    """Keyless messages of one topic from a DataFrame of encoded ``value`` bytes."""
+    ``keep`` names further columns carried along behind; readers of the topic do not see them.
+    """
     return values.select(
         F.lit(None).cast("binary").alias("key"),
         "value",
@@ -95,4 +93,5 @@ def as_messages(values: DataFrame, topic: str) -> DataFrame:
         F.lit(None).cast("long").alias("offset"),
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestamp_type"),
+        *keep,
     )

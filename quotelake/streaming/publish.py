@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from quotelake.operators.responses import wrap
-from quotelake.sources.topic import kafka_sink_options
+from quotelake.sources.topic import as_messages, kafka_sink_options
 from quotelake.streaming.ingest import INGEST_TRIGGER, append_parquet
 
 
 def start_publish_kafka(responses: DataFrame, servers: str, topic: str, checkpoint: str,
                         trigger: dict | None = None) -> StreamingQuery:
-    """Publish envelopes of a response stream to Kafka: keyless, leader-acknowledged."""
+    """Publish envelopes of a response stream to Kafka: keyless, leader-acknowledged.
+
+    A restart after a failure can send the last micro-batch again, so readers may see resends.
+    """
     return (
         wrap(responses).select("value")
         .writeStream.format("kafka")
@@ -24,6 +27,10 @@ def start_publish_kafka(responses: DataFrame, servers: str, topic: str, checkpoi
 
 
 def start_publish_archive(responses: DataFrame, path: str, checkpoint: str,
-                          trigger: dict | None = None) -> StreamingQuery:
-    """Publish envelopes (with their response id) to a topic archive folder, exactly once."""
-    return append_parquet(wrap(responses), path, checkpoint, trigger, "publish_envelopes")
+                          trigger: dict | None = None, topic: str = "market_quotes") -> StreamingQuery:
+    """Publish envelopes as keyless messages to a topic archive folder, exactly once.
+
+    The response id and time stay beside each message, to trace it.
+    """
+    messages = as_messages(wrap(responses), topic, ("response_id", "ingested_at"))
+    return append_parquet(messages, path, checkpoint, trigger, "publish_envelopes")

@@ -4,46 +4,56 @@
   state store holds the mergeable partial aggregates of every group, each micro-batch
   emits the groups it changed, and ``foreachBatch`` upserts them into the output table.
   No message is dropped for lateness; an old hour is simply updated again.
-* The output tables are partitioned by UTC day; an upsert rewrites only the day
-  partitions the micro-batch touched (dynamic partition overwrite). Replaying a batch
-  after a failure rewrites the same rows, so the sink is idempotent.
-* Resend removal keeps a marker per distinct (key, SHA-256 of value) in the state store
-  and passes each distinct message on once.
+* An upsert appends the changed rows; readers take the newest row of each key. A batch that
+  is replayed after a failure appends the same rows again, so the sink is idempotent.
+* Resend removal keeps the first copy of each distinct message in the state store and
+  revises it when an earlier copy arrives later.
 * The watermarked variant bounds lateness instead: each hour is emitted once, when the
   watermark passes its end, and later messages for it are dropped.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import StructType
 
 from quotelake.functions.money import cent_mean, cent_mean_parts, round_cents
-from quotelake.functions.timefn import epoch_date, epoch_hour, ntz_to_epoch, usable_epoch
+from quotelake.functions.timefn import epoch_hour, ntz_to_epoch, usable_epoch
 from quotelake.operators.envelopes import flatten
 from quotelake.operators.layers import silver
 from quotelake.operators.producers import producer_ticks
-from quotelake.streaming.upsert import upsert_partitions
-from quotelake.spec import ASSETS
+from quotelake.sources import lake
+from quotelake.spec import ASSETS, GOLD_SCHEMA, TOPIC_SCHEMA
 from quotelake.streaming.ingest import INGEST_TRIGGER, append_parquet
 
 
-def read_upserted(spark, path: str, day_col: str = "trend_date") -> DataFrame:
-    """An upserted table without its day partition column."""
-    return spark.read.parquet(path).drop(day_col)
+HEARTBEATS = (
+    StructType().add("producer", "string").add("trend_hour", "timestamp_ntz").add("ticks", "long").add("empty_ticks", "long")
+)
+MESSAGES = StructType([TOPIC_SCHEMA[c] for c in ("key", "value", "partition", "offset", "timestamp")])
+
+
+def read_hourly_trends(spark: SparkSession, path: str) -> DataFrame:
+    """The table that :func:`start_hourly_trends` keeps."""
+    return lake.read_latest(spark, path, ["trend_hour"], GOLD_SCHEMA)
+
 
+def read_producer_heartbeats(spark: SparkSession, path: str) -> DataFrame:
+    """The table that :func:`start_producer_heartbeats` keeps."""
+    return lake.read_latest(spark, path, ["producer", "trend_hour"], HEARTBEATS)
 
-def _start_upserting(agg: DataFrame, finish, path: str, keys: list[str], checkpoint: str,
+
+def read_dedup(spark: SparkSession, path: str) -> DataFrame:
+    """The table that :func:`start_dedup` keeps."""
+    return lake.read_latest(spark, path, ["key", "value"], MESSAGES)
+
+
+def _start_upserting(agg: DataFrame, finish, path: str, checkpoint: str,
                      trigger: dict | None, name: str) -> StreamingQuery:
     def sink(batch: DataFrame, batch_id: int) -> None:
-        rows = finish(batch)
-        rows = rows.withColumn("trend_date", epoch_date(ntz_to_epoch(F.col("trend_hour"))))
-        upsert_partitions(rows, path, keys, "trend_date")
+        lake.append_changes(batch.sparkSession, finish(batch), path)
 
     return (
         agg.writeStream.outputMode("update")
@@ -75,7 +85,7 @@ def start_hourly_trends(messages: DataFrame, path: str, checkpoint: str,
     agg = ticks.groupBy("trend_hour").agg(
         *_price_parts(), F.count(F.lit(1)).alias("total_heartbeat_ticks_received")
     )
-    return _start_upserting(agg, _finish_trends, path, ["trend_hour"], checkpoint, trigger, "hourly_trends")
+    return _start_upserting(agg, _finish_trends, path, checkpoint, trigger, "hourly_trends")
 
 
 def start_producer_heartbeats(messages: DataFrame, path: str, checkpoint: str,
@@ -88,54 +98,26 @@ def start_producer_heartbeats(messages: DataFrame, path: str, checkpoint: str,
     agg = ticks.groupBy("producer", "trend_hour").agg(
         F.count(F.lit(1)).alias("ticks"), F.count_if(empty).alias("empty_ticks")
     )
-    return _start_upserting(
-        agg, lambda b: b, path, ["producer", "trend_hour"], checkpoint, trigger, "producer_heartbeats"
-    )
-
-
-_FIRST_COPY = "key binary, value binary, partition int, offset long, timestamp timestamp"
-
-
-_ORDER = ["timestamp", "partition", "offset"]
-
-
-def _first_copy(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    # Only the least copy of each Arrow batch is kept, so a body with millions of copies
-    # in one micro-batch costs one batch of memory, not all of its copies.
-    best = None
-    for batch in batches:
-        if state.exists:
-            continue
-        first = batch.sort_values(_ORDER, kind="stable").iloc[:1]
-        if best is not None:
-            first = pd.concat([best, first]).sort_values(_ORDER, kind="stable").iloc[:1]
-        best = first
-    if state.exists or best is None:
-        return
-    state.update((True,))
-    yield best[["key", "value", "partition", "offset", "timestamp"]]
+    return _start_upserting(agg, lambda b: b, path, checkpoint, trigger, "producer_heartbeats")
 
 
 def first_copies(messages: DataFrame) -> DataFrame:
-    """Each distinct (key, value) message once, at its first arrival (null keys equal).
+    """Each distinct (key, value) message once, with the place of its first copy at the broker.
 
-    Within a micro-batch the copy with the least (timestamp, partition, offset) is taken;
-    the state store remembers which messages were passed on, keyed by the key and the
-    SHA-256 of the value so that the state stays small whatever the message size. The
-    state grows with the number of distinct messages; long-running queries should use
-    the RocksDB state store provider so that it lives on local disk, not in the heap.
+    Null keys are equal and null values are left out. The first copy has the least timestamp, then
+    partition, then offset. On a stream the state grows with the distinct messages, bodies included;
+    long-running queries should use the RocksDB state store provider, which keeps it on disk.
     """
-    keyed = messages.where(F.col("value").isNotNull()).withColumn("value_sha", F.sha2(F.col("value"), 256))
-    return keyed.groupBy("key", "value_sha").applyInPandasWithState(
-        _first_copy, _FIRST_COPY, "seen boolean", "append", GroupStateTimeout.NoTimeout
-    )
+    place = F.min(F.struct("timestamp", "partition", "offset")).alias("at")
+    first = messages.where(F.col("value").isNotNull()).groupBy("key", "value").agg(place)
+    return first.select("key", "value", "at.partition", "at.offset", "at.timestamp")
 
 
 def start_dedup(
     messages: DataFrame, path: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Append the first copy of every distinct message to the table at ``path``."""
-    return append_parquet(first_copies(messages), path, checkpoint, trigger, "dedup_messages")
+    """Keep the first copy of every distinct message in the table at ``path``, in any order of delivery."""
+    return _start_upserting(first_copies(messages), lambda b: b, path, checkpoint, trigger, "dedup_messages")
 
 
 def start_watermarked_trends(messages: DataFrame, path: str, checkpoint: str, lateness: str = "2 hours",
