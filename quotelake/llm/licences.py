@@ -69,10 +69,20 @@ KNOWN = (
 )
 
 
-def canonical(text: Column) -> Column:
-    """``text`` in lower-case words, without punctuation and copyright lines, in one spelling."""
-    bare = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\p{N}©]*(?:copyright|©|\(c\)|all rights reserved).*$", " ")
-    out = F.concat(F.lit(" "), F.trim(F.regexp_replace(bare, r"[^\p{L}\p{N}]+", " ")), F.lit(" "))
+# A line that names who holds the rights: it starts with a sign or the word and gives a sign or a year, wherever
+# a licence's own sentences about copyright are wrapped.
+_RIGHTS = r"(?m)^[^\p{L}\p{N}©\r\n]*(?:©|copyright\s*(?:©|\(c\))|(?:copyright|\(c\)).*\d{4}|all rights reserved).*$"
+
+
+def _lines(text: Column) -> Column:
+    """The lines of ``text`` in lower-case words, without punctuation, copyright lines and blank lines."""
+    bare = F.regexp_replace(F.regexp_replace(F.lower(text), _RIGHTS, ""), r"[^\p{L}\p{N}\n]+", " ")
+    return F.filter(F.transform(F.split(bare, "\n"), lambda line: F.trim(line)), lambda line: line != "")
+
+
+def _spelled(words: Column) -> Column:
+    """``words`` in one spelling."""
+    out = F.concat(F.lit(" "), words, F.lit(" "))
     for found, kept in SPELLINGS:
         # A trailing space stands for itself; other spellings are whole words.
         end = "" if found.endswith(" ") or found.endswith(" v") else " "
@@ -80,6 +90,11 @@ def canonical(text: Column) -> Column:
     return F.trim(out)
 
 
+def canonical(text: Column) -> Column:
+    """``text`` in lower-case words of one spelling, without punctuation and copyright lines."""
+    return _spelled(F.array_join(_lines(text), " "))
+
+
 def found(docs: DataFrame, known: tuple[tuple[str, str], ...] = KNOWN, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: ``key``, ``licences`` (sorted, without repeats) and ``whole_text``.
 
@@ -90,11 +105,13 @@ def found(docs: DataFrame, known: tuple[tuple[str, str], ...] = KNOWN, key: str
     texts = docs.sparkSession.createDataFrame(list(known), "licence string, text string")
     digests = texts.select("licence", F.sha2(canonical(F.col("text")), 256).alias("digest")).distinct()
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    units = F.concat(F.array(F.struct("text", F.lit(True).alias("whole"))), F.transform(
-        F.split("text", "\n"), lambda line: F.struct(line.alias("text"), F.lit(False).alias("whole"))
-    ))
-    exploded = rows.select("key", F.explode(units).alias("unit"))
-    hashed = exploded.select("key", "unit.whole", F.sha2(canonical(F.col("unit.text")), 256).alias("digest"))
+    lines = rows.select("key", _lines(F.col("text")).alias("lines"))
+    units = F.concat(
+        F.array(F.struct(F.array_join("lines", " ").alias("words"), F.lit(True).alias("whole"))),
+        F.transform("lines", lambda line: F.struct(line.alias("words"), F.lit(False).alias("whole"))),
+    )
+    exploded = lines.select("key", F.explode(units).alias("unit"))
+    hashed = exploded.select("key", "unit.whole", F.sha2(_spelled(F.col("unit.words")), 256).alias("digest"))
     # One row per known text.
     hits = hashed.join(F.broadcast(digests), "digest").groupBy(F.col("key").alias("owner")).agg(
         F.array_sort(F.collect_set("licence")).alias("licences"), F.max("whole").alias("whole_text")

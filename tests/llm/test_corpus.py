@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import textwrap
 import zlib
 from collections import Counter
 
@@ -204,5 +205,8 @@ def test_licences(spark):
     mit = dict(licences.KNOWN[:1])["MIT"]
     rows = [(1, "The MIT Licence (MIT)\nCopyright (c) 2020 Somebody\n\n" + mit.upper()), (2, "Text.\nDistributed under the terms of the GNU GPL v3!"),
             (3, "It is not licensed under the MIT License."), (None, None), (4, "")]
+    # The same licence, wrapped at every usual width.
+    rows += [(w, f"Copyright 2021 The Authors\n{textwrap.fill(mit, w)}") for w in range(40, 100)]
     found = {r[0]: (r[1], r[2]) for r in licences.found(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert {found.pop(w) == (["MIT"], True) for w in range(40, 100)} == {True}
     assert found == {1: (["MIT"], True), 2: (["GPL-3.0"], False), 3: ([], False), None: ([], False), 4: ([], False)}
