@@ -83,3 +83,21 @@ def valid_bronze(classified: DataFrame) -> DataFrame:
         d["ingested_at"].alias("extraction_timestamp"),
         *[d[f"{a}_usd"].alias(f"{a}_price") for a in ASSETS],
     )
+
+
+def restamped(classified: DataFrame) -> DataFrame:
+    """The messages whose only fault is their time, with their arrival time in its place.
+
+    One row per message: its ``topic``, ``partition`` and ``offset``, the new ``ingested_at`` and the new
+    ``value``. The time is added as the object's last member, which counts if a name is repeated,
+    so all else stays as it was sent.
+    """
+    space = F.lit(" \t\n\r")
+    text = F.rtrim(F.make_valid_utf8(F.col("value").cast("string")), space)
+    members = F.rtrim(F.left(text, F.length(text) - 1), space)
+    comma = F.when(F.ltrim(members, space) == "{", "").otherwise(", ")
+    seconds = F.unix_seconds("timestamp")
+    value = F.concat(members, comma, F.lit('"ingested_at": '), seconds.cast("string"), F.lit("}"))
+    return classified.where(F.col("reason").isin("bad_timestamp", "time_out_of_range")).select(
+        "topic", "partition", "offset", seconds.alias("ingested_at"), F.encode(value, "UTF-8").alias("value")
+    )

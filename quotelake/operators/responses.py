@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.functions.jsonfn import json_text_flag
+from quotelake.functions.jsonfn import json_text_flag, with_snapshot
 from quotelake.functions.timefn import instant_utc_date, instant_utc_hour
+from quotelake.spec import ASSETS
 
 _OUTER_WS = r"^[ \t\n\r]+|[ \t\n\r]+$"
 
@@ -43,6 +44,14 @@ def wrap(responses: DataFrame, at: str | None = "polled_at") -> DataFrame:
     )
 
 
+def bronze_of(responses: DataFrame) -> DataFrame:
+    """The Bronze rows that the envelopes of the accepted responses decode to, from one parse of each body."""
+    d = F.col("d")
+    return with_snapshot(responses.select("polled_at", "body")).where(d["object"]).select(
+        F.unix_seconds("polled_at").alias("extraction_timestamp"), *[d[f"{a}_usd"].alias(f"{a}_price") for a in ASSETS]
+    )
+
+
 def delivery_audit(responses: DataFrame, messages: DataFrame) -> DataFrame:
     """Each response with how many topic messages name it, the first one's broker time and the delay.
 

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.operators.envelopes import classify, flatten, quarantined, valid_bronze
+from quotelake.operators.envelopes import classify, flatten, quarantined, restamped, valid_bronze
 from quotelake.operators.layers import gold, silver
-from quotelake.operators.responses import wrap
+from quotelake.operators.responses import bronze_of
+from quotelake.sources import lake, topic
 
 
 def messages_to_gold(messages: DataFrame) -> DataFrame:
@@ -20,8 +21,8 @@ def messages_to_gold(messages: DataFrame) -> DataFrame:
 
 
 def responses_to_gold(responses: DataFrame) -> DataFrame:
-    """Accept and wrap quote-service responses, then decode and roll them up into Gold."""
-    return messages_to_gold(wrap(responses).select("value"))
+    """Accept quote-service responses and roll up the ticks that their envelopes carry into Gold."""
+    return gold(silver(bronze_of(responses)))
 
 
 def distinct_ticks(messages: DataFrame) -> DataFrame:
@@ -53,3 +54,20 @@ def triage(messages: DataFrame, quarantine_path: str, bronze_path: str) -> None:
     classified = classify(messages)
     quarantined(classified).write.mode("append").parquet(quarantine_path)
     valid_bronze(classified).write.mode("append").parquet(bronze_path)
+
+
+ORIGIN = ("from_topic", "from_partition", "from_offset")
+
+
+def republish_untimed(messages: DataFrame, path: str, name: str = "market_quotes") -> None:
+    """Publish the messages without a usable time again, stamped with their arrival, to the topic archive at ``path``.
+
+    Each new message carries its original's place, and an original that the archive has already is left out, so
+    the job can be run again. The archive has one writer at a time.
+    """
+    spark = messages.sparkSession
+    place = ("topic", "partition", "offset")
+    rescued = restamped(classify(messages)).dropDuplicates(place).withColumnsRenamed(dict(zip(place, ORIGIN)))
+    if lake.exists(spark, path):
+        rescued = rescued.join(spark.read.parquet(path).select(*ORIGIN), [*ORIGIN], "left_anti")
+    topic.as_messages(rescued, name, (*ORIGIN, "ingested_at")).write.mode("append").parquet(path)

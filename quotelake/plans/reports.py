@@ -9,6 +9,7 @@ under the session's work folder (see :mod:`quotelake.session`).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quotelake import session
 from quotelake.operators import envelopes, forecast, layers, producers, quality, responses, serving, stats
@@ -258,6 +259,19 @@ def quarantine_bad_messages(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{root}/quarantine")
 
 
+def republish_untimed_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages without a usable time, published again with their arrival time, by the original's place."""
+    path = session.work_folder(spark, "republished")
+    pipelines.republish_untimed(_messages(spark, folder), path)
+    places = [F.col(c).alias(c.removeprefix("from_")) for c in pipelines.ORIGIN]
+    return spark.read.parquet(path).select(*places, "ingested_at", "value")
+
+
+def all_asset_hourly_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly means of every asset that the quotes carry, so that new ones start with a history."""
+    return stats.all_asset_means(_messages(spark, folder))
+
+
 def duplicate_messages(spark: SparkSession, folder: str) -> DataFrame:
     return quality.duplicate_bodies(_messages(spark, folder))
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from quotelake.functions.money import cent_mean, cent_mean_parts, round_cents
+from quotelake.functions.money import cent_mean, cent_mean_parts, is_finite, round_cents
 from quotelake.functions.timefn import epoch_hour, ntz_to_epoch, usable_epoch
 from quotelake.operators.envelopes import flatten
 from quotelake.operators.layers import silver
@@ -32,6 +32,7 @@ from quotelake.streaming.ingest import INGEST_TRIGGER, append_parquet
 HEARTBEATS = (
     StructType().add("producer", "string").add("trend_hour", "timestamp_ntz").add("ticks", "long").add("empty_ticks", "long")
 )
+ALERTS = StructType().add("asset", "string").add("trend_hour", "timestamp_ntz")
 MESSAGES = StructType([TOPIC_SCHEMA[c] for c in ("key", "value", "partition", "offset", "timestamp")])
 
 
@@ -101,6 +102,37 @@ def start_producer_heartbeats(messages: DataFrame, path: str, checkpoint: str,
     return _start_upserting(agg, lambda b: b, path, checkpoint, trigger, "producer_heartbeats")
 
 
+def read_swing_alerts(spark: SparkSession, path: str) -> DataFrame:
+    """The alerts that :func:`start_swing_alerts` has raised."""
+    return lake.read_latest(spark, path, ["asset", "trend_hour"], ALERTS)
+
+
+def start_swing_alerts(messages: DataFrame, path: str, checkpoint: str, swing: float = 0.02,
+                       trigger: dict | None = None) -> StreamingQuery:
+    """Append an alert to the table at ``path`` once an asset's price has swung by more than ``swing`` in an hour.
+
+    The state holds each hour's least and greatest price, so late messages count and resends do not.
+    Alerts that the table already has are not raised again, also when a batch is replayed.
+    """
+    bronze = flatten(messages).where(usable_epoch(F.col("extraction_timestamp")))
+    prices = F.explode(F.array(*[F.struct(F.lit(a).alias("asset"), F.col(f"{a}_price").alias("price")) for a in ASSETS]))
+    quotes = bronze.select(epoch_hour(F.col("extraction_timestamp")).alias("trend_hour"), prices.alias("quote"))
+    price = F.col("quote.price")
+    ranges = quotes.where(is_finite(price) & (price > 0)).groupBy("quote.asset", "trend_hour").agg(
+        F.min(price).alias("low"), F.max(price).alias("high")
+    )
+
+    def unraised(batch: DataFrame) -> DataFrame:
+        swung = batch.where(F.col("high") > F.col("low") * (1 + swing)).select("asset", "trend_hour")
+        try:
+            raised = read_swing_alerts(batch.sparkSession, path)
+        except FileNotFoundError:
+            return swung
+        return swung.join(raised, ["asset", "trend_hour"], "left_anti")
+
+    return _start_upserting(ranges, unraised, path, checkpoint, trigger, "swing_alerts")
+
+
 def first_copies(messages: DataFrame) -> DataFrame:
     """Each distinct (key, value) message once, with the place of its first copy at the broker.
 
@@ -121,15 +153,18 @@ def start_dedup(
 
 
 def start_watermarked_trends(messages: DataFrame, path: str, checkpoint: str, lateness: str = "2 hours",
-                             trigger: dict | None = None) -> StreamingQuery:
+                             trigger: dict | None = None, ahead_seconds: int = 3600) -> StreamingQuery:
     """Hourly trends emitted once per hour when the watermark closes it.
 
     Event time is the tick's ingestion stamp; messages later than ``lateness`` behind
-    the newest stamp seen are dropped, which bounds the state to the open hours.
+    the newest stamp seen are dropped, which bounds the state to the open hours. A stamp more than
+    ``ahead_seconds`` past its message's broker time comes from a wrong clock and would close hours that
+    still run, so such ticks are left out; the query's progress counts them as ``stamped_ahead``.
     """
-    bronze = flatten(messages)
     ts = F.col("extraction_timestamp")
-    ticks = bronze.where(usable_epoch(ts)).select(
+    ahead = ts > F.unix_seconds("timestamp") + ahead_seconds
+    timed = flatten(messages, keep=("timestamp",)).where(usable_epoch(ts))
+    ticks = timed.observe("watermarked_trends", F.count_if(ahead).alias("stamped_ahead")).where(~ahead).select(
         F.timestamp_seconds(ts).alias("tick_time"),
         *[round_cents(F.col(f"{a}_price")).alias(f"{a}_usd") for a in ASSETS],
     )
