@@ -11,32 +11,40 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quotelake.functions.timefn import epoch_date, epoch_hour, ntz_to_epoch
 from quotelake.operators.joins import broadcast_if_small
 from quotelake.operators.layers import SILVER_COLUMNS, SILVER_ROWS, gold, silver
 from quotelake.sources import lake
 from quotelake.functions.money import cent_mean, cent_mean_parts
-from quotelake.spec import ASSETS, BRONZE_COLUMNS, GOLD_COLUMNS, GOLD_SCHEMA
+from quotelake.spec import ASSETS, BRONZE_COLUMNS, BRONZE_SCHEMA, GOLD_COLUMNS, GOLD_SCHEMA
 
 
-def publish_silver_view(spark: SparkSession, bronze_path: str, name: str = "silver") -> DataFrame:
-    """Publish Silver over the current Bronze files as temporary view ``name``.
+def publish_silver_view(
+    spark: SparkSession, bronze_path: str, name: str = "silver", lasting: bool = False
+) -> DataFrame:
+    """Publish Silver over the current Bronze files as view ``name``.
+
+    The view is temporary, or a ``lasting`` one of the catalog, which other sessions can read too.
 
     The view is kept as SQL text over the folder, which is listed again each time the view is
     read, so it also sees files that land later. A folder without any file gives a fixed empty view.
     """
-    bronze = lake.read_bronze(spark, bronze_path)
-    if not bronze.inputFiles():
-        silver(bronze).createOrReplaceTempView(name)
-    else:
-        columns = ", ".join(SILVER_COLUMNS)
-        spark.sql(
-            f"CREATE OR REPLACE TEMPORARY VIEW `{name}` AS SELECT {columns} FROM parquet.`{bronze_path}` WHERE {SILVER_ROWS}"
-        )
+    kind = "VIEW" if lasting else "TEMPORARY VIEW"
+    rows, columns = _rows_of(spark, bronze_path, BRONZE_SCHEMA), ", ".join(SILVER_COLUMNS)
+    spark.sql(f"CREATE OR REPLACE {kind} `{name}` AS SELECT {columns} FROM {rows} WHERE {SILVER_ROWS}")
     return spark.table(f"`{name}`")
 
 
+def _rows_of(spark: SparkSession, path: str, schema: StructType) -> str:
+    """SQL for the rows of a Parquet folder, which may have no file yet."""
+    if spark.read.schema(schema).parquet(path).inputFiles():
+        return f"parquet.`{path}`"
+    nulls = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in schema)
+    return f"(SELECT {nulls} WHERE false)"
+
+
 def _by_day(gold_df: DataFrame) -> DataFrame:
     return gold_df.withColumn("trend_date", epoch_date(ntz_to_epoch(F.col("trend_hour"))))
 
@@ -68,10 +76,26 @@ def read_gold(spark: SparkSession, gold_root: str) -> DataFrame:
 def publish_gold_view(
     spark: SparkSession, gold_root: str, name: str = "gold"
 ) -> DataFrame:
-    """Name the current Gold version as temporary view ``name``, for SQL readers."""
-    df = read_gold(spark, gold_root)
-    df.createOrReplaceTempView(name)
-    return df
+    """Name the current Gold table ``name`` in the catalog, for SQL readers in any session.
+
+    Changes appended since the last refresh are merged into a new version first. Publish again after the next refresh:
+    until then readers keep the version that they have.
+    """
+    if lake.has_changes(spark, gold_root):
+        lake.fold_changes(spark, gold_root, ["trend_hour"], GOLD_SCHEMA)
+    rows, columns = _rows_of(spark, lake.current_path(spark, gold_root), GOLD_SCHEMA), ", ".join(GOLD_COLUMNS)
+    spark.sql(f"CREATE OR REPLACE VIEW `{name}` AS SELECT {columns} FROM {rows}")
+    return spark.table(f"`{name}`")
+
+
+def staleness(silver_df: DataFrame, gold_df: DataFrame) -> DataFrame:
+    """Ticks of every hour that Silver or Gold has, in both: where they differ, Gold lags behind."""
+    hours = silver_df.groupBy(epoch_hour(ntz_to_epoch(F.col("extracted_at"))).alias("trend_hour"))
+    stored = gold_df.select("trend_hour", F.col("total_heartbeat_ticks_received").alias("gold_ticks"))
+    none = F.lit(0).cast("long")
+    return hours.agg(F.count(F.lit(1)).alias("silver_ticks")).join(stored, "trend_hour", "full").select(
+        "trend_hour", F.coalesce("silver_ticks", none).alias("silver_ticks"), F.coalesce("gold_ticks", none).alias("gold_ticks")
+    )
 
 
 @dataclass

@@ -149,11 +149,21 @@ def append_changes(spark: SparkSession, rows: DataFrame, root: str) -> str:
     return target
 
 
+def _parts(spark: SparkSession, root: str) -> tuple[list[int], list[int]]:
+    """The number of the newest committed version, if any, and those of all changes since."""
+    base = versions(spark, root)[-1:]
+    return base, [n for n in _numbers(spark, root, "c=*/_SUCCESS") if n > max(base, default=0)]
+
+
+def has_changes(spark: SparkSession, root: str) -> bool:
+    """Whether the table at ``root`` has changes that no version holds yet."""
+    return bool(_parts(spark, root)[1])
+
+
 def read_latest(spark: SparkSession, root: str, keys: list[str], schema: StructType) -> DataFrame:
     """The newest committed version of the table at ``root`` with all later changes; null keys are equal."""
     root = root.rstrip("/")
-    base = versions(spark, root)[-1:]
-    changes = [n for n in _numbers(spark, root, "c=*/_SUCCESS") if n > max(base, default=0)]
+    base, changes = _parts(spark, root)
     if not base and not changes:
         raise FileNotFoundError(f"nothing committed under {root}")
     names, reader = schema.fieldNames(), spark.read.schema(schema)

@@ -116,3 +116,24 @@ def test_gaps_take_the_last_finite_mean_of_any_age(spark):
         last = [m if m is not None and abs(m) < float("inf") else old for m, old in zip(means, last)]
         want.append((HOUR + dt.timedelta(hours=h), *last, ticks))
     assert [tuple(r) for r in found] == want
+
+
+def test_other_sessions_read_gold_by_name_and_see_it_lag(spark, tmp_path):
+    bronze, root = str(tmp_path / "bronze"), str(tmp_path / "gold")
+    ticks = spark.createDataFrame([(0, 1.0, None, None), (60, 3.0, None, None), (None, 1.0, None, None)], BRONZE_SCHEMA)
+    late = spark.createDataFrame([(120, 5.0, None, None), (3600, 5.0, None, None)], BRONZE_SCHEMA)
+    ticks.write.parquet(bronze)
+    warehouse.refresh(spark, bronze, root)
+    warehouse.publish_silver_view(spark, bronze, "shared_silver", lasting=True)
+    warehouse.publish_gold_view(spark, root, "shared_gold")
+    late.write.mode("append").parquet(bronze)
+
+    def audit():
+        other = spark.newSession()
+        rows = warehouse.staleness(other.table("shared_silver"), other.table("shared_gold")).collect()
+        return sorted((r["trend_hour"].hour, r["silver_ticks"], r["gold_ticks"]) for r in rows)
+
+    assert audit() == [(0, 3, 2), (1, 1, 0)]
+    warehouse.late_merge(spark, root, late, lake.read_bronze(spark, bronze))
+    warehouse.publish_gold_view(spark, root, "shared_gold")
+    assert audit() == [(0, 3, 3), (1, 1, 1)]
