@@ -13,7 +13,7 @@ import math
 
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -60,6 +60,39 @@ def lagged(series: DataFrame) -> DataFrame:
     )
 
 
+def _features(gold: DataFrame) -> DataFrame:
+    return materialize(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(lagged(price_series(gold))))
+
+
+def _fitted(train: DataFrame, test: DataFrame) -> tuple[LinearRegressionModel, float, float]:
+    """A model of ``train``, its error on ``test``, and that of repeating the last hour's mean."""
+    model = LinearRegression(featuresCol="features", labelCol="label").fit(train)
+    ev = RegressionEvaluator(labelCol="label", metricName="rmse")
+    rmse = ev.evaluate(model.transform(test), {ev.predictionCol: "prediction"})
+    return model, float(rmse), float(ev.evaluate(test, {ev.predictionCol: "lag1"}))
+
+
+def backtest(gold: DataFrame, periods: int = 5) -> DataFrame:
+    """How the forecast would have done so far, next to repeating the last hour's mean.
+
+    Each asset's usable hours are cut into ``periods`` of about equal numbers. For each one but the first, a
+    model of all hours before it predicts its hours. Periods that hold no hour give no row.
+    """
+    frame, rows = _features(gold).where(F.col("label").isNotNull()), []
+    seconds = ntz_to_epoch(F.col("trend_hour"))
+    shares = [i / periods for i in range(1, periods + 1)]
+    ends = frame.groupBy("asset").agg(F.percentile_approx(seconds, shares).alias("ends"))
+    for asset, cuts in sorted(ends.collect()):  # one row per asset
+        known = frame.where(F.col("asset") == asset)
+        for start, end in zip(cuts, cuts[1:]):
+            train, test = known.where(seconds <= start), known.where((seconds > start) & (seconds <= end))
+            span = test.agg(F.min("trend_hour"), F.max("trend_hour"), F.count(F.lit(1))).first()
+            if span[2]:
+                rows.append((asset, *span, *_fitted(train, test)[1:]))
+    schema = "asset string, first_hour timestamp_ntz, last_hour timestamp_ntz, hours long, rmse double, naive_rmse double"
+    return gold.sparkSession.createDataFrame(rows, schema).withColumn("beats_naive", F.expr("rmse < naive_rmse"))
+
+
 def forecast(gold: DataFrame, holdout: float = 0.2) -> DataFrame:
     """Train one model per asset and forecast the hour after the asset's last hour with a mean.
 
@@ -68,8 +101,7 @@ def forecast(gold: DataFrame, holdout: float = 0.2) -> DataFrame:
     """
     spark = gold.sparkSession
     series = price_series(gold).where(is_finite(F.col("avg_price")))
-    frame = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(lagged(price_series(gold)))
-    frame = materialize(frame)
+    frame = _features(gold)
     rows = []
     for asset in ASSETS:
         data = frame.where(F.col("asset") == asset)
@@ -85,15 +117,11 @@ def forecast(gold: DataFrame, holdout: float = 0.2) -> DataFrame:
         if not bounds["n"] or test.isEmpty():
             rows.append((asset, bounds["n"], 0, None, None, following, None))
             continue
-        model = LinearRegression(featuresCol="features", labelCol="label").fit(train)
-        scored = model.transform(test)
-        ev = RegressionEvaluator(labelCol="label", metricName="rmse")
-        rmse = ev.evaluate(scored, {ev.predictionCol: "prediction"})
-        naive = ev.evaluate(test.withColumn("naive", F.col("lag1")), {ev.predictionCol: "naive"})
+        model, rmse, naive = _fitted(train, test)
         ahead = model.transform(data.where(F.col("label").isNull()))
         nxt = ahead.where(F.col("trend_hour") == F.lit(following)).first()
         rows.append(
-            (asset, train.count(), test.count(), float(rmse), float(naive),
+            (asset, train.count(), test.count(), rmse, naive,
              following, float(nxt["prediction"]) if nxt else None)
         )
     return spark.createDataFrame(rows, OUTPUT)

@@ -208,6 +208,11 @@ def approx_daily_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return stats.daily_quantiles(_silver(spark, folder))
 
 
+def forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the price forecast would have beaten repeating the last hour's mean, period by period."""
+    return forecast.backtest(_gold(spark, folder))
+
+
 def price_forecast_model(spark: SparkSession, folder: str) -> DataFrame:
     """Per asset: held-out error of a lagged linear model and its next-hour forecast."""
     return forecast.forecast(_gold(spark, folder))

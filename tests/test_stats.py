@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import numpy as np
 import pandas as pd
 
 from quotelake.functions.jsonfn import decode_text
+from quotelake.operators import forecast
 from quotelake.plans import reports
 from quotelake.sources.tables import load
+from quotelake.spec import GOLD_SCHEMA
 from tests.support import data_dir
 
 ASSETS = ("bitcoin", "ethereum", "solana")
@@ -149,3 +152,14 @@ def test_clock_skew_quantiles_within_rank_bound(spark):
         vals = want[(r["producer"], r["arrival_day"])]
         assert r["messages"] == len(vals)
         assert _rank_ok(vals, r["p50_skew_seconds"], 0.5) and _rank_ok(vals, r["p99_skew_seconds"], 0.99)
+
+
+def test_backtest_tells_a_predictable_series_from_a_constant_one(spark):
+    start = dt.datetime(2024, 3, 1)
+    # Bitcoin swings by the hour of day, ether never moves, solana has too few hours.
+    rows = [(start + dt.timedelta(hours=i), 100 + 10 * math.sin(i * math.pi / 12), 5.0, 1.0 if i < 3 else None, 1) for i in range(200)]
+    found = forecast.backtest(spark.createDataFrame(rows, GOLD_SCHEMA), periods=3).collect()
+    spans = {a: [(r["first_hour"], r["last_hour"], r["hours"]) for r in found if r["asset"] == a] for a in ("bitcoin", "ethereum", "solana")}
+    assert spans["solana"] == [] and len(spans["bitcoin"]) == 2 and spans["bitcoin"] == spans["ethereum"]
+    assert spans["bitcoin"][-1][1] == rows[-1][0] and spans["bitcoin"][1][0] == spans["bitcoin"][0][1] + dt.timedelta(hours=1)
+    assert {(r["asset"], r["beats_naive"]) for r in found} == {("bitcoin", True), ("ethereum", False)}
