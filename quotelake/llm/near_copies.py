@@ -4,8 +4,10 @@ A text's shingles are its runs of five words, each labelled with how often it ha
 before. For every band a seeded hash picks the text's three smallest shingles and hashes them in the order
 in which they stand in the text. Texts with small edits between them share some of these keys;
 texts that merely share words in another order do not. Documents with a key in common are
-compared with two of the key's documents, the first and last in a random order of its own, so large groups
-give few pairs, and what one key leaves out another compares. A pair counts if an alignment of both shingle sequences shows a similarity of 0.8.
+compared with two of the key's documents, the first and last in a random order of its own, which joins most
+classes with few pairs. Where a key still has documents of several classes, all of them are compared across
+classes; counts of shingles by hash first rule out pairs that differ too much. A pair counts if an alignment of both
+shingle sequences shows a similarity of 0.8.
 """
 
 from __future__ import annotations
@@ -29,6 +31,9 @@ SHINGLE, SIMILARITY = 5, 0.8
 BANDS, PICKED = 12, 3
 # Of a long text only the smallest hashes are sorted: about this many, of which PICKED count.
 _SORTED = 32
+# Cells of a text's profile, and the most documents of a key that are compared with as many others at a time.
+_CELLS, _BLOCK = 256, 2048
+READ = "id long, digest binary, keys array<long>, shingles long, profile binary"
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -72,6 +77,12 @@ def _sketches(shingle: np.ndarray, text: np.ndarray, texts: int) -> np.ndarray:
     return keys.astype(np.int64)
 
 
+def _profiles(shingle: np.ndarray, text: np.ndarray, texts: int) -> np.ndarray:
+    """Each text's number of shingles by their first eight bits. Two profiles differ by no more than their texts' shingles do."""
+    cells = np.bincount(text * _CELLS + (shingle >> np.uint64(56)).astype(np.int64), minlength=texts * _CELLS)
+    return np.minimum(cells, 255).astype(np.uint8).reshape(texts, _CELLS)
+
+
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in text_slices(batches, "text"):
         lists = pc.ascii_split_whitespace(pc.utf8_lower(pc.utf8_trim_whitespace(pc.fill_null(rows["text"], ""))))
@@ -83,8 +94,11 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys = _sketches(shingle, text, len(rows))
         digests = [hashlib.md5(" ".join(w).encode()).digest() for w in lists.to_pylist()]
         offsets = pa.array(np.arange(len(rows) + 1, dtype=np.int32) * BANDS)
+        profiles = pa.array([p.tobytes() for p in _profiles(shingle, text, len(rows))], pa.binary())
+        shingles = pa.array(np.bincount(text, minlength=len(rows)))
         yield pa.RecordBatch.from_arrays(
-            [rows["id"], pa.array(digests), pa.ListArray.from_arrays(offsets, pa.array(keys.ravel()))], ["id", "digest", "keys"]
+            [rows["id"], pa.array(digests, pa.binary()), pa.ListArray.from_arrays(offsets, pa.array(keys.ravel())), shingles, profiles],
+            ["id", "digest", "keys", "shingles", "profile"],
         )
 
 
@@ -129,6 +143,57 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
 
 
+def _near(pairs: DataFrame, rows: DataFrame) -> DataFrame:
+    """Those of ``pairs`` whose texts are near copies."""
+    both = pairs.join(rows.toDF("a", "text_a"), "a").join(rows.toDF("b", "text_b"), "b")
+    return both.mapInArrow(_verify, "a long, b long")
+
+
+def _possible(group: pd.DataFrame) -> pd.DataFrame:
+    """Pairs of different classes within each unit that can have a similarity of 0.8, at the first key they share."""
+    group = group.sort_values("unit", ignore_index=True)
+    node, unit, key, kind, part, other, size = (
+        group[c].to_numpy() for c in ("id", "unit", "key", "class", "part", "other", "shingles")
+    )
+    keys = np.stack(group["keys"].to_list())
+    profile = np.frombuffer(b"".join(group["profile"]), np.uint8).reshape(-1, _CELLS)
+    a, b = [], []
+    for i, start in enumerate(np.searchsorted(unit, unit)):
+        before = slice(start, i)
+        # At 0.8, the shingles that only one text has are a ninth of both texts' shingles at most.
+        spare = (size[before] + size[i]) // 9
+        at = np.flatnonzero((kind[before] != kind[i]) & (part[before] == other[i]) & (np.abs(size[before] - size[i]) <= spare))
+        at = at[keys[start + at, (keys[start + at] == keys[i]).argmax(axis=1)] == key[i]]
+        if len(at):
+            x, y = profile[start + at], profile[i]
+            at = at[(np.maximum(x, y) - np.minimum(x, y)).sum(axis=1, dtype=np.int64) <= spare[at]]
+            a.append(np.full(len(at), node[i]))
+            b.append(node[start + at])
+    a, b = (np.concatenate([np.zeros(0, np.int64), *side]) for side in (a, b))
+    return pd.DataFrame({"a": np.maximum(a, b), "b": np.minimum(a, b)})
+
+
+def _across(firsts: DataFrame, keyed: DataFrame, near: DataFrame) -> DataFrame:
+    """Pairs that share a key, can be near copies and are in different classes by the links ``near``.
+
+    A large group is dealt to blocks, and each pair of blocks is a unit of work of its own.
+    """
+    found = components(near).toDF("id", "component")
+    placed = keyed.join(found, "id", "left").select("id", "key", F.coalesce("component", "id").alias("class"))
+    groups = placed.groupBy("key").agg(F.count("*").alias("n"), F.min("class").alias("low"), F.max("class").alias("high"))
+    # The two ends of a group of three have been compared with all of it.
+    mixed = groups.where("n > 3 AND low < high").select("key", F.ceil(F.col("n") / _BLOCK).cast("long").alias("parts"))
+    members = kept(placed.join(mixed, "key"))
+    buckets = (members.agg(F.sum("parts")).first()[0] or 0) // (2 * _BLOCK) + 1
+    dealt = members.withColumn("part", F.pmod(F.xxhash64("id"), "parts")).select(
+        "*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("other")
+    )
+    unit = F.xxhash64("key", F.least("part", "other"), F.greatest("part", "other"))
+    sketches = firsts.select(F.col("first").alias("id"), "keys", "shingles", "profile").dropDuplicates(["id"])
+    units = dealt.join(sketches, "id").withColumn("unit", unit).withColumn("bucket", F.pmod("unit", F.lit(buckets)))
+    return units.groupBy("bucket").applyInPandas(_possible, "a long, b long")
+
+
 def classes(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key`` and ``class_id`` of every document: the smallest key among its near copies, itself included.
 
@@ -137,16 +202,18 @@ def classes(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFra
     row; rows with a null key are left out. Keys are whole numbers; an empty table gives no rows.
     """
     rows = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).where("id IS NOT NULL")
-    read = kept(rows.mapInArrow(_read, "id long, digest binary, keys array<long>"))
+    read = kept(rows.mapInArrow(_read, READ))
     # Copies of one text are one member of their groups.
-    firsts = read.groupBy("digest").agg(F.min("id").alias("first"), F.first("keys").alias("keys"))
+    firsts = read.groupBy("digest").agg(F.min("id").alias("first"), *(F.first(c).alias(c) for c in ("keys", "shingles", "profile")))
     keyed = firsts.select(F.col("first").alias("id"), F.explode("keys").alias("key"))
     order = F.struct(F.xxhash64("id", "key").alias("order"), "id")
     groups = keyed.groupBy("key").agg(F.min(order)["id"].alias("low"), F.max(order)["id"].alias("high")).where("low != high")
     ends = keyed.join(groups, "key").select("id", F.explode(F.array("low", "high")).alias("end")).where("id != end")
     pairs = kept(ends.select(F.greatest("id", "end").alias("a"), F.least("id", "end").alias("b")).distinct())
-    both = pairs.join(rows.toDF("a", "text_a"), "a").join(rows.toDF("b", "text_b"), "b")
-    near = both.mapInArrow(_verify, "a long, b long")
+    near = kept(_near(pairs, rows))
+    more = kept(_across(firsts, keyed, near).subtract(pairs))
+    if not more.isEmpty():
+        near = near.union(_near(more, rows))
     same = read.join(firsts.select("digest", "first"), "digest").select("id", "first")
     found = components(near.union(same.where("id != first")))
     ids = read.select("id").distinct()

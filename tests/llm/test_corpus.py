@@ -190,6 +190,24 @@ def test_alignment_is_the_longest_common_subsequence():
         assert near_copies._aligned(np.array(x), np.array(y), 25) == table[-1][-1]
 
 
+def test_copies_that_only_resemble_their_original(spark):
+    # Invented texts: an original, and copies with four words replaced in places of their own.
+    words, draw = _sentence(7, 200).split(), random.Random(8)
+    texts = [" ".join(words)]
+    for i in range(150):
+        changed = {(50 * k + draw.randint(5, 44)): f"new{i}x{k}" for k in range(4)}
+        texts.append(" ".join(changed.get(at, w) for at, w in enumerate(words)))
+    assert near_copies.similarity(texts[0], texts[1]) >= 0.8 and not near_copies.similarity(texts[1], texts[2])
+    order = draw.sample(range(len(texts)), len(texts))
+    rows = spark.createDataFrame([(i, texts[t]) for i, t in enumerate(order)], "doc_id long, text string")
+    found, original = {r["doc_id"]: r["class_id"] for r in near_copies.classes(rows).collect()}, order.index(0)
+    alone = [i for i in found if found[i] != found[original]]
+    assert len(alone) < 15
+    # A copy can be found if it shares a key with the original.
+    keys = {r["id"]: set(r["keys"]) for r in rows.withColumnRenamed("doc_id", "id").mapInArrow(near_copies._read, near_copies.READ).collect()}
+    assert all(not keys[i] & keys[original] for i in alone)
+
+
 def test_mixture(docs, nothing):
     found = mixture.mixed(docs, shards=3, block_words=50).collect()
     assert Counter((r["doc_id"], r["size"]) for r in found) == Counter((k, len(WORD.findall(t or ""))) for k, t in TEXTS)
