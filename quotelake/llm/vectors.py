@@ -1,110 +1,101 @@
-"""Near-equal embedding vectors, found by comparing neighbours in several sorted orders.
+"""Near-equal embedding vectors, found by comparing every block of vectors with every other.
 
-Each pass gives a vector a string of random hashes, one bit for the side of a random plane it lies on,
-and sorts all vectors by it. Near vectors share long prefixes, so they end up close
-together; each is compared with the ``window`` vectors before it. Links add up over
-the passes, and a pair that an earlier pass has compared is not counted again. Copies of one
-vector are folded into one row first. Links are counted where they are found; what leaves a block of
-neighbours is a number and one link per vector, never all pairs.
+Copies of one vector are folded into one row first. The rest is cut into blocks, and each pair of blocks
+is a unit of work of its own: one product of matrices in single precision, with a second look in
+double precision at what is too close to the limit to tell. No pair is left out, so the work grows with the square of the
+number of different vectors. Links are counted where they are found; what leaves a pair of
+blocks is a number and one link per vector, never all pairs.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.llm.graph import components
 from quotelake.llm.order import kept, row_numbers
 
-_STEP = 512
-
 
 def _usable(vector: str):
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def _local_roots(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The smallest row that each of ``size`` rows reaches over the links ``a``-``b``."""
-    root = np.arange(size)
-    while True:
-        low, new = np.minimum(root[a], root[b]), root.copy()
-        np.minimum.at(new, a, low)
-        np.minimum.at(new, b, low)
-        new = new[new]
-        if (new == root).all():
-            return root
-        root = new
+def _join(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``root``, the smallest row that each row reaches, after the links ``a``-``b`` are added."""
+    while (apart := root[a] != root[b]).any():
+        a, b = a[apart], b[apart]
+        x, y = root[a], root[b]
+        np.minimum.at(root, np.maximum(x, y), np.minimum(x, y))
+        while ((up := root[root]) != root).any():
+            root = up
+    return root
 
 
 def linked(
-    vectors: DataFrame, key: str = "vec_id", vector: str = "embedding", least: float = 0.95, passes: int = 10,
-    window: int = 1024, block: int = 4096, seed: int = 0,
+    vectors: DataFrame, key: str = "vec_id", vector: str = "embedding", least: float = 0.95, block: int = 8192, window: int = 512
 ) -> DataFrame:
     """One row per vector: ``key``, ``n_links``, ``component_id`` and ``kept``.
 
     ``n_links`` counts other vectors found with a cosine of ``least`` or more, in double precision; ``component_id`` is the smallest
     key reachable over links, and ``kept`` marks that one. A vector that is null, empty, zero or holds null or non-finite
     numbers links with nothing, nor do vectors of different lengths. Rows with a null key are left as they are:
-    no links, a null component, and kept. Rows that share a key count as one node. More passes or a wider
-    window find more of the pairs near the limit; equal vectors are always found.
+    no links, a null component, and kept. Rows that share a key count as one node. A task holds two blocks of
+    ``block`` vectors and compares ``window`` of them at a time.
     """
     rows = vectors.select(F.col(key).cast("long").alias("id"), F.col(vector).alias("vector"))
     good = rows.where(F.col("id").isNotNull() & _usable("vector"))
     folded = good.groupBy("vector").agg(F.min("id").alias("node"), F.count("*").alias("copies"))
-    distinct = kept(folded.withColumn("row", F.monotonically_increasing_id()))
-
-    @F.pandas_udf("array<long>")
-    def hashes(values: pd.Series) -> pd.Series:
-        out = np.empty((len(values), passes), np.int64)
-        sizes = values.map(len).to_numpy()
-        for size in np.unique(sizes):
-            planes = np.random.default_rng([seed, size]).standard_normal((size, passes * 48))
-            sides = np.stack(values[sizes == size].to_list()).astype(np.float64) @ planes > 0
-            out[sizes == size] = sides.reshape(-1, passes, 48) @ (1 << np.arange(47, -1, -1))
-        return pd.Series(list(out))
-
-    hashed = distinct.select("row", F.size("vector").alias("size"), F.posexplode(hashes("vector")).alias("pass", "hash"))
-    placed = row_numbers(hashed, ["pass", "size", "hash", "row"], "place")
-    places = placed.groupBy("row").agg(F.array_sort(F.collect_list("place")).alias("places"))
-    ordered = distinct.join(places, "row").select("*", F.posexplode("places").alias("pass", "place"))
-    at = F.floor(F.col("place") / block).cast("long")
-    # The last rows of a block also go before the next one.
-    blocks = F.when(F.col("place") % block >= block - window, F.array(at, at + 1)).otherwise(F.array(at))
-    dealt = ordered.drop("row").withColumn("block", F.explode(blocks))
-
-    def compare(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values("place", ignore_index=True)
-        own = (group["place"] // block == group["block"]).to_numpy()
-        places, copies = np.stack(group["places"].to_list()), group["copies"].to_numpy()
-        turn, node, place = (group[c].to_numpy() for c in ("pass", "node", "place"))
-        size = group["vector"].map(len).to_numpy()
-        a, b = [], []
-        for kind in np.unique(size):
-            members = np.flatnonzero(size == kind)
-            unit = np.stack(group["vector"].iloc[members].to_list()).astype(np.float64)
-            unit /= np.abs(unit).max(axis=1, keepdims=True)
-            unit /= np.linalg.norm(unit, axis=1, keepdims=True)
-            for start in range(0, len(members), _STEP):
-                first = max(0, start - window)
-                later, earlier = np.nonzero(unit[start : start + _STEP] @ unit[first : start + _STEP].T >= least)
-                a.append(members[later + start])
-                b.append(members[earlier + first])
-        a, b = np.concatenate(a), np.concatenate(b)
-        ok = (a > b) & own[a] & (turn[a] == turn[b]) & (place[a] - place[b] <= window) & (node[a] != node[b])
-        a, b = a[ok], b[ok]
-        near = np.abs(places[a] - places[b]) <= window
-        new = near.argmax(axis=1) == turn[a]  # the first pass that compares the pair counts it
-        a, b = a[new], b[new]
-        links = np.bincount(a, copies[b], len(group)) + np.bincount(b, copies[a], len(group))
-        some = np.flatnonzero(links)
-        return pd.DataFrame(
-            {"node": node[some], "links": links[some].astype(np.int64), "other": node[_local_roots(len(group), a, b)[some]]}
-        )
-
-    found = kept(dealt.groupBy("block").applyInPandas(compare, "node long, links long, other long"))
+    distinct = kept(folded.withColumn("size", F.size("vector")))
+    placed = row_numbers(distinct, ["size", "node"], "place").withColumn("block", F.floor(F.col("place") / block))
+    last = placed.agg(F.max("block")).first()[0] or 0
+
+    def pack(group: pd.DataFrame) -> pd.DataFrame:
+        unit = np.stack(group["vector"].to_list()).astype(np.float64)
+        unit /= np.abs(unit).max(axis=1, keepdims=True)
+        unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+        packed = [group[c].to_numpy(np.int64).tobytes() for c in ("node", "copies")]
+        return pd.DataFrame([(group["size"].iloc[0], group["block"].iloc[0], *packed, unit.tobytes())])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for pair in (row for batch in batches for at in range(len(batch)) for row in batch.slice(at, 1).to_pylist()):
+            same = pair["a"] == pair["b"]
+            nodes, copies = ([np.frombuffer(pair[f"{c}_{side}"], np.int64) for side in "ab"] for c in ("node", "copies"))
+            exact = [np.frombuffer(pair[f"unit_{side}"]).reshape(-1, pair["size"]) for side in "ab"]
+            left, right = (x.astype(np.float32) for x in exact)
+            # More than rounding to single precision can change a product.
+            doubt = (pair["size"] + 8) * 2.0**-23
+            begin = 0 if same else len(left)
+            links, root = np.zeros(begin + len(right), np.int64), np.arange(begin + len(right))
+            for start in range(0, len(left), window):
+                cosine = left[start : start + window] @ right.T
+                a, b = np.nonzero(cosine >= least - doubt)
+                close = np.flatnonzero(cosine[a, b] < least + doubt)
+                a += start
+                ok = nodes[0][a] != nodes[1][b]
+                for some in np.array_split(close, len(close) // 100_000 + 1):
+                    ok[some] &= np.einsum("ij,ij->i", exact[0][a[some]], exact[1][b[some]]) >= least
+                a, b = a[ok], b[ok]
+                links += np.bincount(a, copies[1][b], len(links)).astype(np.int64)
+                if not same:
+                    links += np.bincount(b + begin, copies[0][a], len(links)).astype(np.int64)
+                root = _join(root, a, b + begin)
+            node, some = nodes[1] if same else np.concatenate(nodes), np.flatnonzero(links)
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (node[some], links[some], node[root[some]])], ["node", "links", "other"])
+
+    blocks = kept(
+        placed.groupBy("size", "block").applyInPandas(pack, "size int, block long, node binary, copies binary, unit binary")
+    )
+    sides = [blocks.select("size", F.col("block").alias(s), *(F.col(c).alias(f"{c}_{s}") for c in ("node", "copies", "unit"))) for s in "ab"]
+    first = sides[0].withColumn("b", F.explode(F.sequence("a", F.lit(last))))
+    second = sides[1].withColumn("a", F.explode(F.sequence(F.lit(0).cast("long"), F.col("b"))))
+    pairs = first.join(second, ["size", "a", "b"])
+    found = kept(pairs.mapInArrow(compare, "node long, links long, other long"))
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     owners = good.join(distinct.select("vector", "node", "copies"), "vector").groupBy("id").agg(
         F.min("node").alias("node"), F.max("copies").alias("copies")

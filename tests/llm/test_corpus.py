@@ -172,6 +172,16 @@ def test_vectors(spark):
 
 
 def test_near_copies(docs, nothing):
+def test_links_in_a_cluster_larger_than_a_block(spark):
+    draw = np.random.default_rng(6)
+    near = (draw.standard_normal(16) + draw.standard_normal((3000, 16)) * 0.15).astype(np.float32)
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(near)], "vec_id long, embedding array<float>")
+    unit = near.astype(float) / np.linalg.norm(near.astype(float), axis=1, keepdims=True)
+    want = (unit @ unit.T >= 0.95).sum(axis=1) - 1
+    found = {r["vec_id"]: r["n_links"] for r in vectors.linked(rows, block=256, window=32).collect()}
+    assert want.max() > 1000 and found == dict(enumerate(want.tolist()))
+
+
     found = {r["doc_id"]: r["class_id"] for r in near_copies.classes(docs).collect()}
     assert found == {1: 1, 2: 1, 3: 1, 4: 4, 5: 5, 6: 5, 7: 5, 8: 8, 9: 9, 10: 10, 11: 11}
     kept = near_copies.distinct_documents(docs)
