@@ -102,9 +102,11 @@ def mixed(
 
 
 def drawn(docs: DataFrame, mix: DataFrame, key: str = "doc_id") -> DataFrame:
-    """The rows of ``docs`` as often as ``mix`` takes them, shuffled within each partition.
+    """The rows of ``docs`` as often as ``mix`` takes them: each partition is the shard of its number, shuffled.
 
     Rows whose key is null or missing from ``mix`` are left out; rows that share a key share its draws.
     """
-    draws = mix.dropDuplicates([key]).select(key, F.explode("draws.position").alias("__position"))
-    return docs.join(draws, key).sortWithinPartitions("__position").select(docs.columns)
+    draws = kept(mix.dropDuplicates([key]).select(key, F.explode("draws").alias("__draw")))
+    shards = (draws.agg(F.max("__draw.shard")).first()[0] or 0) + 1
+    dealt = docs.join(draws, key).repartitionById(shards, F.col("__draw.shard").cast("int"))
+    return dealt.sortWithinPartitions("__draw.position").select(docs.columns)

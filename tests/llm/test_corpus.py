@@ -11,6 +11,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from quotelake.llm import graph, licences, mixture, near_copies, packing, quality, shards, token_counts, token_files
 from quotelake.llm import url_rules, vectors
@@ -171,7 +172,6 @@ def test_vectors(spark):
     assert found[len(near) + 8]["component_id"] == found[0]["component_id"] and found[305]["n_links"] == 1
 
 
-def test_near_copies(docs, nothing):
 def test_links_in_a_cluster_larger_than_a_block(spark):
     draw = np.random.default_rng(6)
     near = (draw.standard_normal(16) + draw.standard_normal((3000, 16)) * 0.15).astype(np.float32)
@@ -182,6 +182,7 @@ def test_links_in_a_cluster_larger_than_a_block(spark):
     assert want.max() > 1000 and found == dict(enumerate(want.tolist()))
 
 
+def test_near_copies(docs, nothing):
     found = {r["doc_id"]: r["class_id"] for r in near_copies.classes(docs).collect()}
     assert found == {1: 1, 2: 1, 3: 1, 4: 4, 5: 5, 6: 5, 7: 5, 8: 8, 9: 9, 10: 10, 11: 11}
     kept = near_copies.distinct_documents(docs)
@@ -189,17 +190,6 @@ def test_links_in_a_cluster_larger_than_a_block(spark):
     assert near_copies.classes(nothing).collect() == []
 
 
-def test_alignment_is_the_longest_common_subsequence():
-    draw = random.Random(3)
-    for _ in range(30):
-        x, y = ([draw.randint(0, 5) for _ in range(draw.randint(1, 20))] for _ in range(2))
-        table = [[0] * (len(y) + 1) for _ in range(len(x) + 1)]
-        for i, a in enumerate(x):
-            for j, b in enumerate(y):
-                table[i + 1][j + 1] = table[i][j] + 1 if a == b else max(table[i][j + 1], table[i + 1][j])
-        assert near_copies._aligned(np.array(x), np.array(y), 25) == table[-1][-1]
-
-
 def test_copies_that_only_resemble_their_original(spark):
     # Invented texts: an original, and copies with four words replaced in places of their own.
     words, draw = _sentence(7, 200).split(), random.Random(8)
@@ -218,6 +208,17 @@ def test_copies_that_only_resemble_their_original(spark):
     assert all(not keys[i] & keys[original] for i in alone)
 
 
+def test_alignment_is_the_longest_common_subsequence():
+    draw = random.Random(3)
+    for _ in range(30):
+        x, y = ([draw.randint(0, 5) for _ in range(draw.randint(1, 20))] for _ in range(2))
+        table = [[0] * (len(y) + 1) for _ in range(len(x) + 1)]
+        for i, a in enumerate(x):
+            for j, b in enumerate(y):
+                table[i + 1][j + 1] = table[i][j] + 1 if a == b else max(table[i][j + 1], table[i + 1][j])
+        assert near_copies._aligned(np.array(x), np.array(y), 25) == table[-1][-1]
+
+
 def test_mixture(docs, nothing):
     found = mixture.mixed(docs, shards=3, block_words=50).collect()
     assert Counter((r["doc_id"], r["size"]) for r in found) == Counter((k, len(WORD.findall(t or ""))) for k, t in TEXTS)
@@ -225,6 +226,9 @@ def test_mixture(docs, nothing):
     assert mixture.targets([10, 10, 80], [5, 2, 1], 1.5) == [20, 20, 110]
     again = mixture.mixed(docs.repartition(7), shards=3, block_words=50).collect()
     assert Counter(map(str, found)) == Counter(map(str, again)) and mixture.mixed(nothing).collect() == []
+    mix = mixture.mixed(docs.where("doc_id < 10"), shards=3, block_words=50)
+    rows = mixture.drawn(docs, mix).select("doc_id", F.spark_partition_id().alias("shard")).collect()
+    assert Counter(map(tuple, rows)) == Counter((r["doc_id"], d["shard"]) for r in mix.collect() for d in r["draws"])
     dealt = mixture.split_quotas([100, 7, 0, 53], 5, 1)
     assert dealt.sum(axis=0).tolist() == [100, 7, 0, 53] and set(dealt.sum(axis=1)) == {32}
 
