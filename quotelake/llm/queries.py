@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from quotelake.llm import (
     licences,
+    manifest,
     mixture,
     near_copies,
     packing,
+    passages,
+    phrases,
     quality,
     shards,
     token_counts,
@@ -96,3 +99,33 @@ def near_equal_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def near_copy_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its class of near copies, named by the smallest id in it."""
     return near_copies.classes(load(spark, folder, "documents"))
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in a Merkle manifest, and whether a copy that some line ends were lost from still fits it."""
+    docs = load(spark, folder, "documents")
+    names = ("doc_id", "source", "lang", "n_chars")
+    leaf = manifest.row_digest(*names, "text")
+    # Every other document is handed in without its line ends.
+    cut = F.crc32(F.col("doc_id").cast("string")) % 2 == 0
+    given = F.when(cut, manifest.row_digest(*names, F.replace("text", F.lit("\n"), F.lit("")))).otherwise(leaf)
+    rows = docs.select("doc_id", "source", leaf.alias("leaf"), given.alias("given"))
+    proofs = manifest.witnessed(rows, carried=("given",)).select(
+        "doc_id", "leaf", "subroot", "root", manifest.proof_digest("witness").alias("proof_sha256"),
+        manifest.folded_root("given", "witness").alias("folded_root"),
+    )
+    return proofs.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def language_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest collocations of every language, with the counts behind each score."""
+    return phrases.collocations(load(spark, folder, "documents"))
+
+
+def passage_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document by its passages, learnt from two thirds of the labels; the others are held out."""
+    docs = load(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = passages.fitted(docs, load(spark, folder, "labels").where(~held_out))
+    found = passages.scored(docs, model)
+    return found.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
