@@ -12,7 +12,8 @@ Phrases are counted exactly in three passes over the texts, each in numpy over w
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,7 @@ _BYTE = _DRAW.integers(1 << 63, size=256, dtype=np.uint64) | np.uint64(1)
 _BYTE[[_SPACE, _BREAK]] = 0
 _PLACE = _DRAW.integers(1 << 63, size=1 << 12, dtype=np.uint64) | np.uint64(1)
 _NEXT = np.uint64(0x9E3779B97F4A7C15)
+_SHIFT = np.uint64(39)  # 25 bits of a hash tell most rare ones from frequent ones
 _HELD = 1 << 22
 
 
@@ -60,8 +62,12 @@ class Words:
             whole &= ~self.broken[i : i + len(whole)]
         return np.flatnonzero(whole)
 
-    def text(self, first: int, words: int) -> bytes:
-        return self.buffer[self.at[first] : self.at[first + words] - 1].tobytes()
+    def texts(self, first: np.ndarray, words: int) -> pa.BinaryArray:
+        """The phrases of ``words`` words that start at the words ``first``."""
+        start, sizes = self.at[first], self.at[first + words] - 1 - self.at[first]
+        offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+        found = self.buffer[np.repeat(start - offsets[:-1], sizes) + np.arange(offsets[-1])]
+        return pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(offsets), pa.py_buffer(found)])
 
     def hashes(self, most: int, lang: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For phrases of 1 to ``most`` words: the word at which each starts, and its hash."""
@@ -83,12 +89,12 @@ class Words:
 class Trie:
     """A double-array trie: a state's next one lies at its base plus the byte read, if that place names it as origin."""
 
-    def __init__(self, phrases: list[bytes]):
+    def __init__(self, phrases: pa.BinaryArray):
         """``phrases`` are distinct and sorted."""
         parent, symbol, end = self._nodes(phrases)
         kids = np.bincount(parent[1:], minlength=len(parent))
-        first = np.cumsum(kids) - kids + 1  # nodes are numbered level by level, so children lie in a row
-        base, large = np.zeros(len(parent), np.int64), np.flatnonzero(kids > 15)
+        first = (np.cumsum(kids) - kids + 1).astype(np.int32)  # nodes are numbered level by level, so children lie in a row
+        base, large = np.zeros(len(parent), np.int32), np.flatnonzero(kids > 15)
         free = np.ones(max(256 * len(large), len(parent) * 5 // 4) + 512, bool)
         free[0] = False
 
@@ -121,14 +127,14 @@ class Trie:
         self.size = len(phrases)
 
     @staticmethod
-    def _nodes(phrases: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _nodes(phrases: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each node's parent and byte, level by level from the root on, and the node at which each phrase ends."""
-        buffer, sizes = np.frombuffer(b"".join(phrases), np.uint8), np.array([len(p) for p in phrases], np.int64)
-        starts = np.cumsum(sizes) - sizes
-        parents, symbols, node, made, depth = [np.zeros(1, np.int64)], [np.zeros(1, np.int64)], np.zeros(len(phrases), np.int64), 1, 0
+        offsets = np.frombuffer(phrases.buffers()[1], np.int32)[phrases.offset : phrases.offset + len(phrases) + 1]
+        buffer, starts, sizes = np.frombuffer(phrases.buffers()[2] or b"", np.uint8), offsets[:-1], np.diff(offsets)
+        parents, symbols, node, made, depth = [np.zeros(1, np.int32)], [np.zeros(1, np.uint8)], np.zeros(len(phrases), np.int32), 1, 0
         going = np.flatnonzero(sizes > 0)
         while len(going):
-            byte, above = buffer[starts[going] + depth].astype(np.int64), node[going]
+            byte, above = buffer[starts[going] + depth], node[going]
             new = np.concatenate([[True], (byte[1:] != byte[:-1]) | (above[1:] != above[:-1])])
             parents.append(above[new])
             symbols.append(byte[new])
@@ -167,24 +173,69 @@ def _languages(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Words]]
             yield lang, Words(texts.filter(pc.equal(rows["lang"], lang)).to_pylist())
 
 
-def _hash_counts(texts: DataFrame, most: int) -> DataFrame:
+def _planes(values: np.ndarray) -> bytes:
+    """The values' first bytes, then their second ones and so on: sorted numbers compress well this way."""
+    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
+
+
+def _values(planes: list[bytes], kind: str) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.concatenate([np.frombuffer(p, np.uint8).reshape(size, -1).T.copy().view(kind)[:, 0] for p in planes])
+
+
+def _frequent(texts: DataFrame, sizes: range, least: int, ranges: int, within: DataFrame | None = None) -> DataFrame:
+    """Hashes that phrases of ``sizes`` words have ``least`` times or more.
+
+    With ``within``, the frequent hashes of phrases one word shorter, only phrases count that hold two of those. Each task's
+    hashes travel in blocks, one for each of ``ranges`` ranges (a power of two), and are summed range by range.
+    """
+    near = within and texts.sparkSession.sparkContext.broadcast(_bits(within))
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def counted() -> Iterator[pa.RecordBatch]:
-            key, n = np.unique(np.concatenate(held), return_counts=True)
-            for low in range(0, len(key), 1 << 16):
-                part = slice(low, low + (1 << 16))
-                yield pa.RecordBatch.from_arrays([pa.array(key[part].view(np.int64)), pa.array(n[part])], ["hash", "n"])
+        def counted() -> pa.RecordBatch:
+            found, n = np.unique(np.concatenate(held), return_counts=True)
+            of = found >> np.uint64(65 - ranges.bit_length())
+            cuts = np.flatnonzero(np.diff(of, prepend=np.uint64(ranges)))
+            parts = [slice(i, j) for i, j in pairwise([*cuts, len(found)])]
+            blocks = [pa.array([_planes(v[p]) for p in parts], pa.binary()) for v in (found, n.astype(np.uint32))]
+            return pa.RecordBatch.from_arrays([pa.array(of[cuts].astype(np.int32)), *blocks], ["range", "hashes", "n"])
 
         held: list[np.ndarray] = []
+        known = near and np.unpackbits(near.value).view(bool)
         for lang, words in _languages(batches):
-            held += [found for _, found in words.hashes(most, lang)]
+            inner = np.zeros(words.count + 1, bool)
+            for size, (first, found) in enumerate(words.hashes(sizes[-1], lang), 1):
+                if size in sizes:
+                    held.append(found[inner[first] & inner[first + 1]] if near else found)
+                elif size == sizes[0] - 1:
+                    inner[first] = known[found >> _SHIFT]
             if sum(map(len, held)) > _HELD:
-                yield from counted()
+                yield counted()
                 held = []
         if held:
-            yield from counted()
+            yield counted()
+
+    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+        for _, blocks in groupby(rows, itemgetter(0)):
+            _, hashes, n = zip(*blocks)
+            hashes, n = _values(hashes, "u8"), _values(n, "u4")
+            order = np.argsort(hashes, kind="stable")
+            hashes = hashes[order]
+            first = np.flatnonzero(np.diff(hashes, prepend=~hashes[:1]))
+            often = np.add.reduceat(n[order], first, dtype=np.int64) >= least
+            yield pa.RecordBatch.from_arrays([pa.array(hashes[first[often]].view(np.int64))], ["hash"])
+
+    dealt = texts.mapInArrow(count, "range int, hashes binary, n binary").repartition("range").sortWithinPartitions("range")
+    return kept(dealt.mapInArrow(total, "hash long"))
+
 
-    return texts.mapInArrow(count, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
+def _bits(hashes: DataFrame) -> np.ndarray:
+    """A table of bits, one for each possible start of a hash, that tells which starts occur in ``hashes``."""
+    starts = hashes.select(F.shiftrightunsigned("hash", int(_SHIFT)).cast("int").alias("start")).distinct().toArrow()["start"]
+    known = np.zeros(1 << (64 - int(_SHIFT)), bool)
+    known[starts.to_numpy()] = True
+    return np.packbits(known)
 
 
 def _named(texts: DataFrame, frequent: np.ndarray, most: int, total: bool) -> DataFrame:
@@ -193,32 +244,31 @@ def _named(texts: DataFrame, frequent: np.ndarray, most: int, total: bool) -> Da
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
-        near = np.zeros(1 << 24, bool)
-        near[known >> np.uint64(40)] = True
+        near = np.zeros(1 << (64 - int(_SHIFT)), bool)
+        near[known >> _SHIFT] = True
         new = np.ones(len(known), bool)
         for lang, words in _languages(batches):
-            out = [(b"", words.count)] if total and words.count else []
+            out = [pa.array([b""] if total and words.count else [], pa.binary())]
             for size, (first, found) in enumerate(words.hashes(most, lang), 1):
-                likely = near[found >> np.uint64(40)]
+                likely = near[found >> _SHIFT]
                 first, found = first[likely], found[likely]
                 place = np.minimum(np.searchsorted(known, found), len(known) - 1)
                 sure = (known[place] == found) & new[place]
                 place, one = np.unique(place[sure], return_index=True)
                 new[place] = False
-                out += [(words.text(i, size), 0) for i in first[sure][one].tolist()]
-            if out:
-                phrases, n = zip(*out)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang] * len(out)), pa.array(phrases, pa.binary()), pa.array(n, pa.int64())], ["lang", "phrase", "n"]
-                )
+                out.append(words.texts(first[sure][one], size))
+            phrases = pa.concat_arrays(out)
+            n = np.zeros(len(phrases), np.int64)
+            n[:1] = words.count if total else 0
+            yield pa.RecordBatch.from_arrays([pa.array([lang]).take(pa.array(n * 0)), phrases, pa.array(n)], ["lang", "phrase", "n"])
 
     return texts.mapInArrow(name, "lang string, phrase binary, n long")
 
 
-def _trie_counts(texts: DataFrame, candidates: list[tuple[str, str, int]]) -> DataFrame:
-    """How often each of ``candidates`` (language, phrase, number) occurs in ``texts``: one row per number and task."""
-    ordered = sorted((lang.encode() + b"\n" + phrase.encode(), number) for lang, phrase, number in candidates)
-    trie, numbers = Trie([p for p, _ in ordered]), np.array([n for _, n in ordered], np.int64)
+def _trie_counts(texts: DataFrame, candidates: DataFrame) -> DataFrame:
+    """How often each of ``candidates`` (``entry``, ``number``) occurs in ``texts``: one row per number and task."""
+    rows = candidates.select("entry", "number").toArrow().sort_by("entry").combine_chunks()
+    trie, numbers = Trie(rows["entry"].chunk(0)), rows["number"].to_numpy()
     shared = texts.sparkSession.sparkContext.broadcast((trie, numbers))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -237,33 +287,38 @@ def _trie_counts(texts: DataFrame, candidates: list[tuple[str, str, int]]) -> Da
 
 def counted(
     docs: DataFrame, lang: str = "lang", text: str = "text", longest: int = 3, least: int = 10,
-    hashes: int = 1 << 22, trie_bytes: int = 16 << 20,
+    hashes: int = 1 << 22, trie_bytes: int = 16 << 20, range_bytes: int = 8 << 20,
 ) -> DataFrame:
     """``lang``, ``phrase`` and ``n`` of every phrase of up to ``longest`` words that occurs ``least`` times or more.
 
     Phrase '' stands for all words of a language. At most ``hashes`` frequent hashes and tries of ``trie_bytes`` of text
-    (or one phrase) are broadcast at a time; beyond that the texts are read once more for each further part. A phrase is
+    (or one phrase) are broadcast at a time, and a task sums the hashes of about ``range_bytes`` of text at a time; beyond that the texts are read once more for each further part. A phrase is
     lost only if another frequent one has the same 64-bit hash.
     """
     texts = docs.select(F.coalesce(F.col(lang), F.lit("und")).alias("lang"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    frequent = kept(_hash_counts(texts, longest).where(F.col("n") >= least).select("hash"))
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    ranges = 2 << (size // range_bytes).bit_length()
+    frequent = last = _frequent(texts, range(1, min(longest, 2) + 1), least, ranges)
+    for size in range(3, longest + 1):
+        last = _frequent(texts, range(size, size + 1), least, ranges, last)
+        frequent = frequent.union(last)
     parts, named = -(-frequent.count() // hashes) or 1, None
     for i in range(parts):
-        some = frequent.where(F.pmod("hash", F.lit(parts)) == i).toPandas()["hash"].to_numpy(np.int64).view(np.uint64)
+        some = frequent.where(F.pmod("hash", F.lit(parts)) == i).toArrow()["hash"].to_numpy().view(np.uint64)
         found = _named(texts, np.sort(some), longest, total=i == 0)
         named = found if named is None else named.union(found)
     named = kept(named.groupBy("lang", F.col("phrase").cast("string").alias("phrase")).agg(F.sum("n").alias("n")))
+    entry = F.concat("lang", F.lit("\n"), "phrase").cast("binary")
     sized = named.where("phrase != ''").select(
-        "lang", "phrase", (F.octet_length("lang") + F.octet_length("phrase") + 1).cast("long").alias("size"), F.lit("").alias("all")
+        "lang", "phrase", entry.alias("entry"), F.octet_length(entry).cast("long").alias("size"), F.lit("").alias("all")
     )
     # The bytes before a phrase number it, and tell which trie it belongs to.
-    candidates = kept(running_sum(sized, "all", ["lang", "phrase"], "size", "number").select("lang", "phrase", "number"))
+    candidates = kept(running_sum(sized, "all", ["entry"], "size", "number").select("lang", "phrase", "entry", "number"))
     last, counts = candidates.agg(F.max("number")).first()[0], None
     for low in range(0, (last or 0) + 1, trie_bytes):
-        rows = candidates.where(F.col("number").between(low, low + trie_bytes - 1)).toPandas()
-        found = _trie_counts(texts, list(rows.itertuples(index=False, name=None)))
+        found = _trie_counts(texts, candidates.where(F.col("number").between(low, low + trie_bytes - 1)))
         counts = found if counts is None else counts.union(found)
-    summed = counts.groupBy("number").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    summed = counts.repartition("number").groupBy("number").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
     phrases = candidates.join(summed, "number").select("lang", "phrase", "n")
     return kept(phrases.union(named.where("phrase = ''")))
 

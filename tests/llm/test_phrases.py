@@ -6,6 +6,8 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
+
 from quotelake.llm import phrases
 
 
@@ -72,7 +74,7 @@ def test_empty_table(spark):
 def test_trie():
     draw = random.Random(3)
     known = sorted({bytes(draw.choices(range(97, 97 + spread), k=draw.randint(0, 9))) for spread in (2, 26, 150) for _ in range(3000)})
-    trie = phrases.Trie(known)
+    trie = phrases.Trie(pa.array(known, pa.binary()))
     assert all(trie.phrase[trie.walk(p)] == i for i, p in enumerate(known))
     for text in (bytes(draw.choices(range(256), k=draw.randint(1, 4))) for _ in range(3000)):
         state = trie.walk(text)
