@@ -14,10 +14,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Whole-cent magnitudes at or above this are averaged in floating point instead of exactly,
-# which keeps every exact intermediate inside decimal(38,0) and the quotient inside a long.
-EXACT_CENT_LIMIT = 1e17
-
+# Prices are summed as whole numbers of 64ths of a cent: below this one, a double is taken for the
+# cents nearest to it; above it, a double is exactly such a number.
+_CENT_LIMIT = float(1 << 46)
+# Prices at or above this are averaged in floating point: the sum of a billion smaller ones, and twice that, fit decimal(38,0).
+EXACT_LIMIT = 1e24
 
 
 def _inf() -> Column:
@@ -46,10 +47,15 @@ def cent_mean_parts(price: Column, name: str) -> list[Column]:
     one small row per group and task crosses the network, whatever the group's size.
     """
     finite = is_finite(price)
-    cents = F.round(price * F.lit(100), 0)
-    small = finite & (F.abs(cents) < F.lit(EXACT_CENT_LIMIT))
+    small = finite & (F.abs(price) < F.lit(EXACT_LIMIT))
+    near = (F.round(price * F.lit(100), 0) * 64).cast("long").cast("decimal(28,0)")
+    # Split at 2**32, both parts of a double are exact as longs.
+    high = F.floor(price / F.lit(float(1 << 32)))
+    low = ((price - high * F.lit(float(1 << 32))) * 64).cast("long")
+    far = high.cast("decimal(20,0)") * ((1 << 32) * 6400) + low.cast("decimal(20,0)") * 100
+    parts = F.when(F.abs(price) < F.lit(_CENT_LIMIT), near).otherwise(far.cast("decimal(28,0)"))
     return [
-        F.sum(F.when(small, cents.cast("decimal(20,0)"))).alias(f"{name}__s"),
+        F.sum(F.when(small, parts)).alias(f"{name}__s"),
         F.count(F.when(finite, F.lit(1))).alias(f"{name}__n"),
         F.count(F.when(finite & ~small, F.lit(1))).alias(f"{name}__big"),
         F.sum(F.when(finite, price)).alias(f"{name}__f"),
@@ -76,10 +82,11 @@ def merge_cent_parts(name: str) -> list[Column]:
 def cent_mean(name: str) -> Column:
     """Exact mean of the cent values aggregated by :func:`cent_mean_parts`, in dollars.
 
-    ``sign(s) * ((2|s| + n) div 2n)`` rounds ``s / n`` half away from zero with integer
-    arithmetic only. Null when the group held no finite price, NaN or infinity.
+    With ``m = 64n``, ``sign(s)`` times the whole part of ``(2|s| + m) / 2m`` rounds ``s / m`` half away from zero with
+    integer arithmetic only; the remainder is taken off first, as a quotient may exceed a long. Null when the group held no finite price, NaN or infinity.
     """
     c = {p: f"`{name}__{p}`" for p in ("s", "n", "big", "f", "nan", "pinf", "ninf")}
+    twice, by = f"(abs({c['s']}) * 2 + {c['n']} * 64)", f"({c['n']} * 128)"
     return F.expr(
         f"""CASE
           WHEN coalesce({c['nan']}, false) OR (coalesce({c['pinf']}, false) AND coalesce({c['ninf']}, false))
@@ -89,7 +96,7 @@ def cent_mean(name: str) -> Column:
           WHEN {c['n']} = 0 THEN CAST(NULL AS DOUBLE)
           WHEN {c['big']} > 0 THEN round({c['f']} / {c['n']} * 100, 0) / 100
           ELSE (CASE WHEN {c['s']} < 0 THEN -1 ELSE 1 END)
-               * ((abs({c['s']}) * 2 + {c['n']}) div ({c['n']} * 2)) / 100
+               * double(CAST(({twice} - {twice} % {by}) / {by} AS DECIMAL(28, 0)) * 0.01BD)
         END"""
     )
 

@@ -19,10 +19,10 @@ def decode_messages(messages: DataFrame, value: str = "value") -> DataFrame:
     return with_decoded(messages, value, "d")
 
 
-def flatten(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """One Bronze row per message: ingestion time and the three USD prices.
+def flatten(messages: DataFrame, keep: tuple[str, ...] = (), volumes: bool = False) -> DataFrame:
+    """One Bronze row per message: ingestion time and the three USD prices, with ``volumes`` also the 24-hour volumes.
 
-    Volumes, unknown assets and error members are dropped; a message that cannot be
+    Unknown assets and error members are dropped; a message that cannot be
     decoded still gives a row (of nulls), so every message is counted downstream.
     ``keep`` names message columns (such as ``key``) carried along in front.
     """
@@ -31,6 +31,7 @@ def flatten(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         *keep,
         d["ingested_at"].alias("extraction_timestamp"),
         *[d[f"{a}_usd"].alias(f"{a}_price") for a in ASSETS],
+        *[d[f"{a}_vol"].alias(f"{a}_volume") for a in ASSETS if volumes],
     )
 
 

@@ -30,6 +30,11 @@ BRONZE_SCHEMA = T.StructType(
     + [T.StructField(f"{a}_price", T.DoubleType()) for a in ASSETS]
 )
 
+# Bronze with the 24-hour volumes, which files written before they were kept lack.
+WIDE_BRONZE_SCHEMA = T.StructType(
+    BRONZE_SCHEMA.fields + [T.StructField(f"{a}_volume", T.DoubleType()) for a in ASSETS]
+)
+
 BRONZE_COLUMNS = tuple(f.name for f in BRONZE_SCHEMA.fields)
 GOLD_COLUMNS = (
     ("trend_hour",)

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quotelake.functions.timefn import epoch_date
 from quotelake.operators.envelopes import classify, flatten, quarantined, valid_bronze
+from quotelake.sources.daily import DailyLake
 
 # The ingest's production cadence: one micro-batch every 10 seconds.
 INGEST_TRIGGER = {"processingTime": "10 seconds"}
@@ -54,6 +55,20 @@ def start_ingest(messages: DataFrame, bronze_path: str, checkpoint: str,
     return append_parquet(dated, bronze_path, checkpoint, trigger, "bronze_ingest", ["ingest_date"])
 
 
+def start_daily_ingest(messages: DataFrame, lake: DailyLake, source: str, checkpoint: str, trigger: dict | None = None,
+                       volumes: bool = True) -> StreamingQuery:
+    """Decode a stream of topic messages and append each micro-batch to ``lake`` as one load of ``source``.
+
+    A micro-batch that is repeated after a failure has the number of its first attempt, so the lake takes it once. ``source``
+    belongs to this ``checkpoint``: a query with a new checkpoint needs a new name.
+    """
+    def land(rows: DataFrame, number: int) -> None:
+        lake.append(rows, source, number)
+
+    writer = flatten(messages, volumes=volumes).writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or INGEST_TRIGGER)).queryName(f"daily_ingest_{source}").start()
+
+
 def run_to_end(query: StreamingQuery) -> None:
     """Wait for a draining query to finish, re-raising its failure if it had one."""
     query.awaitTermination()

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import random
+from fractions import Fraction
 
 from quotelake.functions.jsonfn import decode_text, is_json_text, member_names_text
 from quotelake.operators import forecast, quality, stats
@@ -67,3 +69,21 @@ def test_an_empty_gold_table_can_be_read(spark, tmp_path):
     empty = gold(silver(spark.createDataFrame([], BRONZE_SCHEMA)))
     warehouse.save_gold(spark, empty, str(tmp_path))
     assert warehouse.read_gold(spark, str(tmp_path)).collect() == []
+
+
+def test_huge_prices_have_an_exact_mean_in_any_order(spark):
+    draw = random.Random(4)
+    hours = [[1e20, -1e20, 1.0], [1e15, -1e15, 0.01], [9e23, 9e23, 8e23], [-1e18, 0.0, 0.25, 0.0]] + [
+        [round(draw.choice([1, -1]) * draw.random() * 10 ** draw.randint(0, 23), 2) for _ in range(draw.randint(1, 9))] for _ in range(40)
+    ]
+    want = {}
+    for i, prices in enumerate(hours):
+        rounded = [p * 100 / 100 for p in prices]  # Silver's own arithmetic, on prices of whole cents
+        cents = sum(Fraction(p) * 100 if abs(p) >= 2**46 else round(p * 100) for p in rounded)
+        mean = (abs(cents) * 2 + len(prices)) // (2 * len(prices))
+        want[i] = float(Fraction(mean if cents >= 0 else -mean, 100))
+    for order in range(3):
+        rows = [(i * 3600, p, None, None) for i, prices in enumerate(hours) for p in prices]
+        random.Random(order).shuffle(rows)
+        found = gold(silver(spark.createDataFrame(rows, BRONZE_SCHEMA).repartition(order + 1))).collect()
+        assert {r["trend_hour"].hour + 24 * (r["trend_hour"].day - 1): r["avg_bitcoin_price"] for r in found} == want
