@@ -12,6 +12,7 @@ Phrases are counted exactly in three passes over the texts, each in numpy over w
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import groupby, pairwise
 from operator import itemgetter
 
@@ -238,9 +239,9 @@ def _bits(hashes: DataFrame) -> np.ndarray:
     return np.packbits(known)
 
 
-def _named(texts: DataFrame, frequent: np.ndarray, most: int, total: bool) -> DataFrame:
-    """The phrase of each hash in ``frequent`` (sorted), once a task; with ``total`` also the number of words, as phrase ''."""
-    shared = texts.sparkSession.sparkContext.broadcast(frequent)
+def _named(texts: DataFrame, frequent: DataFrame, most: int, total: bool) -> DataFrame:
+    """The phrase in ``texts`` of each hash in ``frequent``; with ``total`` also the number of words, as phrase ''."""
+    shared = texts.sparkSession.sparkContext.broadcast(np.sort(frequent.toArrow()["hash"].to_numpy().view(np.uint64)))
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
@@ -248,21 +249,25 @@ def _named(texts: DataFrame, frequent: np.ndarray, most: int, total: bool) -> Da
         near[known >> _SHIFT] = True
         new = np.ones(len(known), bool)
         for lang, words in _languages(batches):
-            out = [pa.array([b""] if total and words.count else [], pa.binary())]
+            out, hashes = [pa.array([b""] if total and words.count else [], pa.binary())], []
             for size, (first, found) in enumerate(words.hashes(most, lang), 1):
                 likely = near[found >> _SHIFT]
                 first, found = first[likely], found[likely]
-                place = np.minimum(np.searchsorted(known, found), len(known) - 1)
+                place = np.searchsorted(known[:-1], found)
                 sure = (known[place] == found) & new[place]
                 place, one = np.unique(place[sure], return_index=True)
                 new[place] = False
                 out.append(words.texts(first[sure][one], size))
+                hashes.append(known[place].view(np.int64))
             phrases = pa.concat_arrays(out)
             n = np.zeros(len(phrases), np.int64)
-            n[:1] = words.count if total else 0
-            yield pa.RecordBatch.from_arrays([pa.array([lang]).take(pa.array(n * 0)), phrases, pa.array(n)], ["lang", "phrase", "n"])
+            n[: len(out[0])] = words.count
+            hashes = np.concatenate([n[: len(out[0])] * 0, *hashes])
+            langs = pa.array([lang]).take(pa.array(n * 0))
+            yield pa.RecordBatch.from_arrays([langs, phrases, pa.array(hashes), pa.array(n)], ["lang", "phrase", "hash", "n"])
 
-    return texts.mapInArrow(name, "lang string, phrase binary, n long")
+    found = texts.mapInArrow(name, "lang string, phrase binary, hash long, n long")
+    return kept(found.groupBy("lang", F.col("phrase").cast("string").alias("phrase"), "hash").agg(F.sum("n").alias("n")))
 
 
 def _trie_counts(texts: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -302,12 +307,13 @@ def counted(
     for size in range(3, longest + 1):
         last = _frequent(texts, range(size, size + 1), least, ranges, last)
         frequent = frequent.union(last)
-    parts, named = -(-frequent.count() // hashes) or 1, None
+    parts, named = -(-frequent.count() // hashes) or 1, []
     for i in range(parts):
-        some = frequent.where(F.pmod("hash", F.lit(parts)) == i).toArrow()["hash"].to_numpy().view(np.uint64)
-        found = _named(texts, np.sort(some), longest, total=i == 0)
-        named = found if named is None else named.union(found)
-    named = kept(named.groupBy("lang", F.col("phrase").cast("string").alias("phrase")).agg(F.sum("n").alias("n")))
+        some = frequent.where(F.pmod("hash", F.lit(parts)) == i)
+        # An eighth of the texts names most phrases; all texts are then searched for those that are still missing.
+        named.append(_named(texts.where(F.pmod(F.xxhash64("text"), F.lit(8)) == 0), some, longest, False))
+        named.append(_named(texts, some.join(named[-1], "hash", "left_anti"), longest, i == 0))
+    named = reduce(DataFrame.union, named)
     entry = F.concat("lang", F.lit("\n"), "phrase").cast("binary")
     sized = named.where("phrase != ''").select(
         "lang", "phrase", entry.alias("entry"), F.octet_length(entry).cast("long").alias("size"), F.lit("").alias("all")
@@ -320,7 +326,7 @@ def counted(
         counts = found if counts is None else counts.union(found)
     summed = counts.repartition("number").groupBy("number").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
     phrases = candidates.join(summed, "number").select("lang", "phrase", "n")
-    return kept(phrases.union(named.where("phrase = ''")))
+    return kept(phrases.union(named.where("phrase = ''").select("lang", "phrase", "n")))
 
 
 def collocations(
