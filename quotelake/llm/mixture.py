@@ -59,12 +59,12 @@ def split_quotas(quotas: list[int], shards: int, seed: int) -> np.ndarray:
 
 def mixed(
     docs: DataFrame, key: str = "doc_id", source: str = "source", text: str = "text", weights: tuple[float, ...] = WEIGHTS,
-    share: float = 1.5, shards: int = 16, block_words: int = 32_768, seed: int = 0,
+    share: float = 1.5, shards: int | None = None, shard_words: int = 1 << 23, block_words: int = 32_768, seed: int = 0,
 ) -> DataFrame:
     """One row per document: ``key``, ``size`` (words), its source's size and target, and its ``draws``.
 
     ``draws`` is an array of (shard, position), one for each time the document is taken: never,
-    once or twice. Positions are pseudo-random; sorting a shard by them shuffles it.
+    once or twice. Unless ``shards`` is given, a shard gets about ``shard_words`` words. Positions are pseudo-random; sorting a shard by them shuffles it.
     ``weights`` go to the sources in code point order, null last, and repeat. A source's taken words differ from its target by half
     a document at most. Reruns agree, however the rows are partitioned; rows that are equal in key
     and size are interchangeable. A document without words has size 0; an empty table gives no rows.
@@ -77,6 +77,7 @@ def mixed(
     spark, names, sizes = docs.sparkSession, [t[0] for t in totals], [t[1] for t in totals]
     goals = targets(sizes, [weights[i % len(weights)] for i in range(len(sizes))], share) if sum(sizes) else [0.0] * len(sizes)
     quotas = [int(-(-goal // block_words)) for goal in goals]
+    shards = shards or int(sum(goals) // shard_words) + 1
     if sum(quotas) > 10**9:
         raise ValueError("more than 1e9 blocks to deal; use a larger block_words")
     # ends[s][i]: the first block of source i that shard s does not get.

@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.llm.encoding import encoder, text_slices
+from quotelake.llm.encoding import PARTS, encoder, text_slices
 
 PIECES = "start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 _TASK_BITS, _ROW_BITS = 24, 34
@@ -29,20 +29,20 @@ def binary_pieces(tokens: int, most: int) -> list[int]:
 
 
 def packed(
-    docs: DataFrame, tokenizer: str, end_id: int, key: str = "doc_id", text: str = "text", most: int = 2048
+    docs: DataFrame, tokenizer: str, end_id: int, key: str = "doc_id", text: str = "text", most: int = 2048, parts: int = PARTS
 ) -> DataFrame:
     """One row per piece: ``key``, its place in the document, its ids, and its sequence.
 
     ``ids`` holds little-endian unsigned 32-bit token ids; each document ends with ``end_id``, so a
     null or empty text gives one piece of one token. ``sequence_id`` is unique and orders
     sequences by length, longest first, so each length is one range of ids. Rows with null or repeated keys are packed
-    like any others; an empty table gives no rows. Other columns are left out.
+    like any others; an empty table gives no rows. Other columns are left out. A Python worker remembers the ids of ``parts`` words at most.
     """
     if most < 1 or most & (most - 1):
         raise ValueError("the longest sequence must be a power of two")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = encoder(tokenizer), np.array([end_id], "<u4").tobytes()
+        encode, end = encoder(tokenizer, parts), np.array([end_id], "<u4").tobytes()
         task = TaskContext.get().partitionId()
         if task >> _TASK_BITS:
             raise ValueError("too many partitions to number the sequences")

@@ -242,3 +242,15 @@ def test_licences(spark):
     found = {r[0]: (r[1], r[2]) for r in licences.found(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert {found.pop(w) == (["MIT"], True) for w in range(40, 100)} == {True}
     assert found == {1: (["MIT"], True), 2: (["GPL-3.0"], False), 3: ([], False), None: ([], False), 4: ([], False)}
+
+
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_every_letter_before_a_full_stop_or_comma(name):
+    from tokenizers import Tokenizer
+
+    from quotelake.llm.encoding import Encoder
+
+    letters = [c for c in map(chr, range(0x30000)) if c.isalpha()]
+    lines = ["".join(f" Ab{c}. {c}, x{c}" for c in letters[i : i + 50]) for i in range(0, len(letters), 50)]
+    want = [np.array(e.ids, "<u4").tobytes() for e in Tokenizer.from_file(_path(name)).encode_batch(lines, add_special_tokens=False)]
+    assert Encoder(_path(name), most=5000)(lines) == want
