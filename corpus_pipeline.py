@@ -27,7 +27,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Token ids in sequences of binary lengths."""
-    return packing.packed(docs, tokenizer_path("word_bpe_49k.json"), end_id=1)
+    # Fewer remembered words than usual: executors still hold memory of the earlier stages.
+    return packing.packed(docs, tokenizer_path("word_bpe_49k.json"), end_id=1, parts=600_000)
 
 
 STAGES = [
