@@ -15,7 +15,7 @@ from quotelake import session
 from quotelake.operators import envelopes, forecast, layers, producers, quality, responses, serving, stats
 from quotelake.plans import pipelines, warehouse
 from quotelake.sources import lake, topic
-from quotelake.sources.tables import load
+from quotelake.sources.tables import load, table_path
 
 QUARANTINE_SCHEMA = "topic string, partition int, offset long, reason string, value binary"
 
@@ -56,11 +56,8 @@ def decode_envelopes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def silver_clean(spark: SparkSession, folder: str) -> DataFrame:
-    """Silver, published as view ``silver`` over the Bronze table's current files."""
-    spark.catalog.refreshByPath(f"{folder.rstrip('/')}/bronze_ticks.parquet")
-    view = _silver(spark, folder)
-    view.createOrReplaceTempView("silver")
-    return view
+    """Silver, published as view ``silver``, which lists the Bronze files anew each time it is read."""
+    return warehouse.publish_silver_view(spark, table_path(folder, "bronze_ticks"))
 
 
 def silver_decimal(spark: SparkSession, folder: str) -> DataFrame:
@@ -139,7 +136,7 @@ def silver_preview(spark: SparkSession, folder: str) -> DataFrame:
 
 def gold_preview(spark: SparkSession, folder: str) -> DataFrame:
     """Any five Gold rows. Dashboards pass the stored Gold table to ``serving.preview`` instead."""
-    return serving.preview(gold_hourly_trends(spark, folder), 5)
+    return serving.preview(_gold(spark, folder), 5)
 
 
 def mart_has_data(spark: SparkSession, folder: str) -> DataFrame:
@@ -155,17 +152,16 @@ def hourly_null_price_rates(spark: SparkSession, folder: str) -> DataFrame:
     return quality.null_price_rates(_silver(spark, folder))
 
 
-def _period_silver(spark: SparkSession, folder: str) -> DataFrame:
-    return layers.silver(layers.bronze_between(_bronze(spark, folder), PERIOD_START, PERIOD_END))
+def _period_silver(spark: SparkSession, folder: str, start: str, end: str) -> DataFrame:
+    return layers.silver(layers.bronze_between(_bronze(spark, folder), start, end))
 
 
-def missing_hours(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.missing_hours(spark, _period_silver(spark, folder), PERIOD_START, PERIOD_END)
+def missing_hours(spark: SparkSession, folder: str, start: str = PERIOD_START, end: str = PERIOD_END) -> DataFrame:
+    return quality.missing_hours(spark, _period_silver(spark, folder, start, end), start, end)
 
 
-def dense_hourly_series(spark: SparkSession, folder: str) -> DataFrame:
-    gold = layers.gold(_period_silver(spark, folder))
-    return quality.dense_series(spark, gold, PERIOD_START, PERIOD_END)
+def dense_hourly_series(spark: SparkSession, folder: str, start: str = PERIOD_START, end: str = PERIOD_END) -> DataFrame:
+    return quality.dense_series(spark, layers.gold(_period_silver(spark, folder, start, end)), start, end)
 
 
 def gold_hourly_gaps_filled(
@@ -175,9 +171,9 @@ def gold_hourly_gaps_filled(
     return quality.filled_series(spark, _gold(spark, folder), start, end)
 
 
-def price_spike_ticks(spark: SparkSession, folder: str) -> DataFrame:
+def price_spike_ticks(spark: SparkSession, folder: str, threshold: float = 0.05) -> DataFrame:
     silver_df = _silver(spark, folder)
-    return quality.price_spikes(silver_df, layers.gold(silver_df))
+    return quality.price_spikes(silver_df, layers.gold(silver_df), threshold)
 
 
 def hourly_ohlc(spark: SparkSession, folder: str) -> DataFrame:
@@ -192,8 +188,8 @@ def gold_hourly_change(spark: SparkSession, folder: str) -> DataFrame:
     return stats.hourly_change(_gold(spark, folder))
 
 
-def gold_ema(spark: SparkSession, folder: str) -> DataFrame:
-    return stats.ema(_gold(spark, folder))
+def gold_ema(spark: SparkSession, folder: str, alpha: float = 2 / 25) -> DataFrame:
+    return stats.ema(_gold(spark, folder), alpha)
 
 
 def asset_correlation(spark: SparkSession, folder: str) -> DataFrame:
@@ -319,8 +315,13 @@ def publish_quote_envelopes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def publish_delivery_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Each poll with the messages that carry it, to find lost polls and slow publishing."""
-    return responses.delivery_audit(_responses(spark, folder), load(spark, folder, "traced_messages"))
+    """Each poll with the messages that carry it, to find lost polls and slow publishing.
+
+    Messages that belong to no poll are listed in warehouse table ``unclaimed_messages``, which each run replaces.
+    """
+    polls, messages = _responses(spark, folder), load(spark, folder, "traced_messages")
+    lake.publish(spark, responses.unclaimed_messages(polls, messages), session.warehouse_path(spark, "unclaimed_messages"))
+    return responses.delivery_audit(polls, messages)
 
 
 def response_status_hourly(spark: SparkSession, folder: str) -> DataFrame:
