@@ -3,10 +3,14 @@
 A refresh rebuilds Silver and Gold from the whole lake, so rows that arrive late revise
 the hours they belong to. ``late_merge`` is the incremental alternative: it recomputes
 only the hours that a new load touches.
+
+Refreshes may overlap. Each takes its place in line before it looks at the lake, and of those that are done, readers get
+the one with the last place, whichever finished last.
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,12 +18,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quotelake.functions.timefn import epoch_date, epoch_hour, ntz_to_epoch
+from quotelake.operators.checks import failing_rows
 from quotelake.operators.joins import broadcast_if_small
 from quotelake.operators.layers import SILVER_COLUMNS, SILVER_ROWS, gold, silver
 from quotelake.sources import lake
 from quotelake.functions.money import cent_mean, cent_mean_parts
 from quotelake.spec import ASSETS, BRONZE_COLUMNS, BRONZE_SCHEMA, GOLD_COLUMNS, GOLD_SCHEMA
 
+# Ticks without a price are kept by design, so the tests of price columns only report.
+BLOCKING = ("extracted_at", "trend_hour", "total_heartbeat_ticks_received")
+
 
 def publish_silver_view(
     spark: SparkSession, bronze_path: str, name: str = "silver", lasting: bool = False
@@ -49,23 +57,67 @@ def _by_day(gold_df: DataFrame) -> DataFrame:
     return gold_df.withColumn("trend_date", epoch_date(ntz_to_epoch(F.col("trend_hour"))))
 
 
-def save_gold(spark: SparkSession, gold_df: DataFrame, gold_root: str) -> str:
+def save_gold(
+    spark: SparkSession, gold_df: DataFrame, gold_root: str, number: int | None = None, hidden: bool = False
+) -> str:
     """Store ``gold_df`` as the next version of the Gold table, one folder per UTC day.
 
     Each day's rows go to one file (Gold holds at most 24 rows a day). Readers switch to
-    the new version atomically; returns its folder.
+    the new version atomically; returns its folder. ``number`` and ``hidden`` are those of :func:`lake.publish`.
     """
     by_day = _by_day(gold_df).repartition("trend_date")
-    return lake.publish(spark, by_day, gold_root, partition_by=["trend_date"])
+    return lake.publish(spark, by_day, gold_root, partition_by=["trend_date"], number=number, hidden=hidden)
 
 
-def refresh(spark: SparkSession, bronze_path: str, gold_root: str, view: str = "silver") -> str:
+@dataclass
+class Refresh:
+    """A refresh that has looked at the lake: its place in line, and Silver and Gold over the files found then."""
+
+    spark: SparkSession
+    gold_root: str
+    number: int
+    silver: DataFrame
+    gold: DataFrame
+
+    def finish(self, name: str | None = None) -> str:
+        """Store Gold and return its folder; ``name`` then stands for the newest Gold in the catalog."""
+        path = save_gold(self.spark, self.gold, self.gold_root, self.number)
+        if name:
+            publish_gold_view(self.spark, self.gold_root, name)
+        return path
+
+    def finish_tested(self, blocking: Collection[str] = BLOCKING, name: str | None = None) -> DataFrame:
+        """Store Gold, but let readers have it only if no test of a ``blocking`` column fails.
+
+        Returns the report, one row per test: ``table_name``, ``column_name``, ``test``, ``failing_rows`` and ``blocking``.
+        What is tested is the stored Gold itself. After a failure readers keep the Gold they have, and the
+        failed version stays hidden.
+        """
+        path = save_gold(self.spark, self.gold, self.gold_root, self.number, hidden=True)
+        stored = self.spark.read.schema(GOLD_SCHEMA).parquet(path).select(*GOLD_COLUMNS)
+        tests = failing_rows(self.silver, "silver").union(failing_rows(stored, "gold", unique=("trend_hour",)))
+        report = tests.withColumn("blocking", F.col("column_name").isin(*blocking))
+        results = report.collect()  # one row per test
+        if not any(r["blocking"] and r["failing_rows"] for r in results):
+            lake.reveal(self.spark, path)
+            if name:
+                publish_gold_view(self.spark, self.gold_root, name)
+        return self.spark.createDataFrame(results, report.schema)
+
+
+def begin_refresh(spark: SparkSession, bronze_path: str, gold_root: str, view: str = "silver") -> Refresh:
+    """Take a place in line, then fix Silver and Gold to the files that the lake has now."""
+    number = lake.claim_number(spark, gold_root)
+    silver_df = publish_silver_view(spark, bronze_path, view)
+    return Refresh(spark, gold_root, number, silver_df, gold(silver_df))
+
+
+def refresh(spark: SparkSession, bronze_path: str, gold_root: str, view: str = "silver", name: str | None = None) -> str:
     """Rebuild Silver and Gold from the whole lake; Gold is replaced as a new version.
 
-    Returns the folder of the new Gold version.
+    Returns the folder of the new Gold version. With a ``name``, SQL readers in any session find the newest Gold under it.
     """
-    silver_df = publish_silver_view(spark, bronze_path, view)
-    return save_gold(spark, gold(silver_df), gold_root)
+    return begin_refresh(spark, bronze_path, gold_root, view).finish(name)
 
 
 def read_gold(spark: SparkSession, gold_root: str) -> DataFrame:
@@ -78,13 +130,17 @@ def publish_gold_view(
 ) -> DataFrame:
     """Name the current Gold table ``name`` in the catalog, for SQL readers in any session.
 
-    Changes appended since the last refresh are merged into a new version first. Publish again after the next refresh:
-    until then readers keep the version that they have.
+    Changes appended since the last refresh are merged into a new version first. Readers keep the version that they
+    have until the name is published again, which a refresh that is given the name does itself.
     """
     if lake.has_changes(spark, gold_root):
         lake.fold_changes(spark, gold_root, ["trend_hour"], GOLD_SCHEMA)
-    rows, columns = _rows_of(spark, lake.current_path(spark, gold_root), GOLD_SCHEMA), ", ".join(GOLD_COLUMNS)
-    spark.sql(f"CREATE OR REPLACE VIEW `{name}` AS SELECT {columns} FROM {rows}")
+    named = None
+    # Another refresh may have finished meanwhile and named its version first.
+    while named != (newest := lake.current_path(spark, gold_root)):
+        rows, columns = _rows_of(spark, newest, GOLD_SCHEMA), ", ".join(GOLD_COLUMNS)
+        spark.sql(f"CREATE OR REPLACE VIEW `{name}` AS SELECT {columns} FROM {rows}")
+        named = newest
     return spark.table(f"`{name}`")
 
 

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quotelake.functions.timefn import epoch_date
+from quotelake.sources.state import State
 from quotelake.spec import BRONZE_COLUMNS, BRONZE_SCHEMA
 
 _NUMBERED = re.compile(r"/[vc]=(\d+)(?:/_SUCCESS)?$")
@@ -102,9 +103,11 @@ def versions(spark: SparkSession, root: str) -> list[int]:
     return _numbers(spark, root, "v=*/_SUCCESS")
 
 
-def _next_number(spark: SparkSession, root: str) -> int:
-    """A number past every folder under ``root``, those of failed writes included."""
-    return max(_numbers(spark, root, "[vc]=*"), default=0) + 1
+def claim_number(spark: SparkSession, root: str) -> int:
+    """A number for the next folder under ``root``, past all that exist or that another writer has claimed."""
+    taken = max(_numbers(spark, root, "[vc]=*"), default=0)
+    claims = State(spark, f"{root.rstrip('/')}/_numbers")
+    return claims.change(lambda old: {"last": max(old.get("last", 0), taken) + 1})["last"]
 
 
 def current_path(spark: SparkSession, root: str) -> str | None:
@@ -114,22 +117,32 @@ def current_path(spark: SparkSession, root: str) -> str | None:
 
 
 def publish(spark: SparkSession, df: DataFrame, root: str, partition_by: list[str] | None = None,
-            files: int | None = None) -> str:
+            files: int | None = None, number: int | None = None, hidden: bool = False) -> str:
     """Write ``df`` as the next version of the table at ``root`` and return its folder.
 
     ``files`` coalesces the output to that many files (no shuffle). The new number is past
     every existing version folder, so a write that failed earlier (a folder without its
-    commit marker) is neither reused nor ever read.
+    commit marker) is neither reused nor ever read. A ``number`` claimed earlier gives the version its
+    place among those of other writers: readers keep a higher one, even if it was finished first.
+    A ``hidden`` version is not read before :func:`reveal`.
     """
-    target = f"{root.rstrip('/')}/v={_next_number(spark, root)}"
+    target = f"{root.rstrip('/')}/v={claim_number(spark, root) if number is None else number}"
     out = df.coalesce(files) if files else df
     writer = out.write.mode("errorifexists")
+    if hidden:
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
     return target
 
 
+def reveal(spark: SparkSession, folder: str) -> None:
+    """Let readers have the ``hidden`` version in ``folder``, in one step."""
+    fs, marker = _fs(spark, f"{folder}/_SUCCESS")
+    fs.create(marker, True).close()
+
+
 def read_table(spark: SparkSession, root: str, schema=None) -> DataFrame:
     """Read the newest committed version of the table at ``root``."""
     path = current_path(spark, root)
@@ -144,7 +157,7 @@ def append_changes(spark: SparkSession, rows: DataFrame, root: str) -> str:
 
     A table has one writer at a time.
     """
-    target = f"{root.rstrip('/')}/c={_next_number(spark, root)}"
+    target = f"{root.rstrip('/')}/c={claim_number(spark, root)}"
     rows.write.mode("errorifexists").parquet(target)
     return target
 
