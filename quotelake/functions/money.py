@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 # Prices are summed as whole numbers of 64ths of a cent: below this one, a double is taken for the
@@ -70,13 +70,14 @@ _PART_MERGE = {
 }
 
 
-def merge_cent_parts(name: str) -> list[Column]:
+def merge_cent_parts(name: str, window: WindowSpec | None = None) -> list[Column]:
     """Aggregates that combine already aggregated :func:`cent_mean_parts` columns.
 
     Lets a wider bucket (such as a trailing day) be built from hourly partials instead of
-    from the ticks again.
+    from the ticks again. With a ``window`` they run over its rows.
     """
-    return [merge(F.col(f"{name}__{p}")).alias(f"{name}__{p}") for p, merge in _PART_MERGE.items()]
+    merged = {f"{name}__{p}": merge(F.col(f"{name}__{p}")) for p, merge in _PART_MERGE.items()}
+    return [(c.over(window) if window else c).alias(n) for n, c in merged.items()]
 
 
 def cent_mean(name: str) -> Column:

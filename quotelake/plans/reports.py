@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake import session
-from quotelake.operators import envelopes, forecast, layers, producers, quality, responses, serving, stats
+from quotelake.operators import asof, envelopes, forecast, layers, producers, quality, responses, serving, stats
 from quotelake.plans import pipelines, warehouse
 from quotelake.sources import lake, topic
 from quotelake.sources.tables import load, table_path
@@ -87,6 +87,11 @@ def messages_to_gold(spark: SparkSession, folder: str) -> DataFrame:
     return pipelines.messages_to_gold(_messages(spark, folder))
 
 
+def gold_known_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Gold as known at the end of each day, so that backtests use no tick that arrived later."""
+    return asof.known_by_day(_messages(spark, folder))
+
+
 def responses_to_gold(spark: SparkSession, folder: str) -> DataFrame:
     return pipelines.responses_to_gold(_responses(spark, folder))
 
