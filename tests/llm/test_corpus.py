@@ -182,6 +182,19 @@ def test_links_in_a_cluster_larger_than_a_block(spark):
     assert want.max() > 1000 and found == dict(enumerate(want.tolist()))
 
 
+def test_vectors_of_an_empty_table_and_with_clashing_columns(spark):
+    rows = spark.createDataFrame([(1, [1.0, 2.0], 7, 8), (2, [1.0, 2.01], 7, 8)], "vec_id long, embedding array<double>, block int, place int")
+    found = vectors.linked(rows)
+    assert found.columns == ["vec_id", "n_links", "component_id", "kept"]
+    assert sorted(map(tuple, found.collect())) == [(1, 1, 1, True), (2, 1, 1, False)]
+    assert vectors.linked(rows.where("false")).collect() == []
+
+
+def test_more_rows_take_more_passes():
+    passes = [vectors.passes_for(rows, 4096, 0.95, 0.01) for rows in (0, 4096, 10**5, 10**7, 10**9)]
+    assert passes[:2] == [1, 1] and passes == sorted(passes) and 20 < passes[-1] < 40
+
+
 def test_near_copies(docs, nothing):
     found = {r["doc_id"]: r["class_id"] for r in near_copies.classes(docs).collect()}
     assert found == {1: 1, 2: 1, 3: 1, 4: 4, 5: 5, 6: 5, 7: 5, 8: 8, 9: 9, 10: 10, 11: 11}
