@@ -10,6 +10,7 @@
 * Changed rows of such a table are appended as folders ``c=<n>``, numbered along with the
   versions. :func:`read_latest` takes each key's newest committed row, so an upsert rewrites
   nothing, and one that broke off is neither read nor in the way of its repetition.
+* Each writer claims its number first, by a rename that fails where the name is taken, as on HDFS.
 * Old folders are kept, as readers may still use them; expire them with the storage's own rules.
 """
 
